@@ -37,13 +37,19 @@ def bronze_rows(landed: DataFrame, file_name: Column | str = "file_name",
     ).select(*BRONZE_COLUMNS, *extra)
 
 
-# Named row expectations of the declarative Bronze load.
-EXPECTATIONS = {
-    "event_id_no_nulo": F.col("event_id").isNotNull(),
-    "rating_valido": F.col("rating").between(RATING_MIN, RATING_MAX) & ~F.isnan("rating"),
-    "user_id_no_nulo": F.col("user_id").isNotNull(),
-    "product_id_no_nulo": F.col("product_id").isNotNull(),
-}
+# Names of the row expectations of the declarative Bronze load.
+EXPECTATION_NAMES = ("event_id_no_nulo", "rating_valido", "user_id_no_nulo", "product_id_no_nulo")
+
+
+def expectations() -> dict[str, Column]:
+    """The declarative load's named row predicates; a row meets one when it is true."""
+    rating = F.col("rating")
+    return dict(zip(EXPECTATION_NAMES, (
+        F.col("event_id").isNotNull(),
+        rating.between(RATING_MIN, RATING_MAX) & ~F.isnan(rating),
+        F.col("user_id").isNotNull(),
+        F.col("product_id").isNotNull(),
+    )))
 
 
 def declarative_bronze_rows(landed: DataFrame, dataset: str = DATASET,
@@ -79,3 +85,33 @@ def category_counts(bronze: DataFrame) -> DataFrame:
     """Rows per raw category value, null a group of its own, sorted nulls first."""
     return (bronze.groupBy("category").agg(F.count(F.lit(1)).alias("rows"))
                   .orderBy(F.col("category").asc_nulls_first()))
+
+
+# Reference SQL (DuckDB) over the table ``review_events``; the load time is left out.
+BRONZE_ROWS_SQL = """
+SELECT event_id, user_id, asin, parent_asin, coalesce(product_id, asin) AS product_id, event_type,
+       rating,
+       coalesce(category, CASE WHEN contains(file_name, 'Electronics') THEN 'Electronics'
+                               WHEN contains(file_name, 'Home_and_Kitchen') THEN 'Home_and_Kitchen'
+                          END) AS category,
+       "timestamp", verified_purchase, helpful_vote, data_source, ingestion_ts,
+       _kafka_partition, _kafka_offset, _kafka_topic, text, title,
+       data_source AS _source, epoch_ms("timestamp") AS event_datetime
+FROM review_events
+"""
+
+BRONZE_NULL_PROFILE_SQL = f"""
+WITH bronze AS ({BRONZE_ROWS_SQL})
+SELECT count(*) AS rows,
+       count(*) FILTER (WHERE event_id IS NULL) AS null_event_id,
+       count(*) FILTER (WHERE user_id IS NULL) AS null_user_id,
+       count(*) FILTER (WHERE product_id IS NULL) AS null_product_id,
+       count(*) FILTER (WHERE rating IS NULL) AS null_rating,
+       count(*) FILTER (WHERE rating < 1.0 OR rating > 5.0 OR isnan(rating)) AS rating_out_of_range
+FROM bronze
+"""
+
+BRONZE_CATEGORY_COUNTS_SQL = f"""
+WITH bronze AS ({BRONZE_ROWS_SQL})
+SELECT category, count(*) AS rows FROM bronze GROUP BY category ORDER BY category NULLS FIRST
+"""

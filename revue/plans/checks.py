@@ -10,6 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revue.config import CATEGORIES, EVENT_TYPES, RATINGS, SENTIMENTS
 from revue.operators.quality import Check, run_checks
+from revue.plans.bronze import BRONZE_ROWS_SQL
+from revue.plans.gold import (DIM_CATEGORY_SQL, DIM_DATE_SQL, DIM_PRODUCT_SQL, DIM_USER_SQL,
+                              FACT_REVIEWS_SQL)
+from revue.plans.reports import LAYER_COUNTS_SQL
+from revue.plans.silver import silver_enriched_sql
 from revue.schemas import SILVER_ENRICHED_COLUMNS
 
 ENRICHED = "reviews_enriched"
@@ -55,3 +60,59 @@ def gold_checks(spark: SparkSession, fact: DataFrame, dim_date: DataFrame,
     return run_checks(spark, {"fact_reviews": fact, "dim_date": dim_date,
                               "dim_product": dim_product, "dim_user": dim_user,
                               "dim_category": dim_category}, GOLD_CHECKS)
+
+
+def _literal(v) -> str:
+    return f"'{v}'" if isinstance(v, str) else repr(v)
+
+
+def check_sql(check: Check) -> str:
+    """Reference SQL (DuckDB) of one check over relations named like its tables."""
+    t, c = check.table, check.column
+    if check.kind == "not_null":
+        failures = f"(SELECT count(*) FROM {t} WHERE {c} IS NULL)"
+    elif check.kind == "unique":
+        failures = (f"(SELECT count(*) FROM (SELECT {c} FROM {t} WHERE {c} IS NOT NULL "
+                    f"GROUP BY {c} HAVING count(*) > 1))")
+    elif check.kind == "accepted_values":
+        values = ", ".join(_literal(v) for v in check.values)
+        failures = (f"(SELECT count(DISTINCT {c}) FROM {t} "
+                    f"WHERE {c} IS NOT NULL AND {c} NOT IN ({values}))")
+    else:
+        failures = (f"(SELECT count(*) FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN "
+                    f"(SELECT {check.parent_column} FROM {check.parent} "
+                    f"WHERE {check.parent_column} IS NOT NULL))")
+    fail = "'warn'" if check.severity == "warn" else "'fail'"
+    return (f"SELECT '{t}' AS table_name, '{c}' AS column_name, '{check.kind}' AS check_name, "
+            f"CAST({failures} AS BIGINT) AS failures, "
+            f"CASE WHEN {failures} = 0 THEN 'pass' ELSE {fail} END AS status")
+
+
+def _suite_sql(checks, tables: dict[str, str]) -> str:
+    ctes = ",\n".join(f"{name} AS ({sql})" for name, sql in tables.items())
+    return f"WITH {ctes}\n" + "\nUNION ALL\n".join(check_sql(c) for c in checks)
+
+
+# The run time only fills ingestion_ts, which no check can then find null.
+SILVER_CHECKS_SQL = _suite_sql(SILVER_CHECKS, {
+    ENRICHED: silver_enriched_sql("1970-01-01 00:00:00"), BRONZE: BRONZE_ROWS_SQL})
+
+GOLD_CHECKS_SQL = _suite_sql(GOLD_CHECKS, {
+    "fact_reviews": FACT_REVIEWS_SQL, "dim_date": DIM_DATE_SQL, "dim_product": DIM_PRODUCT_SQL,
+    "dim_user": DIM_USER_SQL, "dim_category": DIM_CATEGORY_SQL})
+
+CHECK_SUMMARY_SQL = f"""
+WITH s AS ({SILVER_CHECKS_SQL}), g AS ({GOLD_CHECKS_SQL}),
+both_layers AS (SELECT 'silver' AS layer, status FROM s UNION ALL SELECT 'gold', status FROM g)
+SELECT layer, count(*) AS total, count(*) FILTER (WHERE status = 'pass') AS passed,
+       count(*) FILTER (WHERE status = 'warn') AS warned,
+       count(*) FILTER (WHERE status = 'fail') AS failed
+FROM both_layers GROUP BY layer
+"""
+
+STAGE_HEALTH_SQL = f"""
+WITH s AS ({SILVER_CHECKS_SQL}), g AS ({GOLD_CHECKS_SQL}), l AS ({LAYER_COUNTS_SQL})
+SELECT layer AS stage, rows > 0 AS ok FROM l
+UNION ALL SELECT 'silver_checks', count(*) FILTER (WHERE status = 'fail') = 0 FROM s
+UNION ALL SELECT 'gold_checks', count(*) FILTER (WHERE status = 'fail') = 0 FROM g
+"""

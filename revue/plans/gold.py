@@ -12,7 +12,8 @@ from pyspark.sql import types as T
 
 from revue.functions import date_key, day_of_week, is_weekend, rounded_ratio, surrogate_key
 from revue.operators.cleaning import filter_required
-from revue.plans.silver import RATING_DECIMAL
+from revue.plans.silver import RATING_DECIMAL, SILVER_CLEAN_SQL
+from revue.plans.sqltext import round_half_up
 from revue.schemas import FACT_COLUMNS
 
 
@@ -105,3 +106,73 @@ def dim_category(clean: DataFrame) -> DataFrame:
         "positive", "neutral", "negative",
         rounded_ratio(F.col("positive") * 100, "reviews").alias("pct_positive"),
     )
+
+
+# Reference SQL (DuckDB) over the table ``review_events``.
+FACT_REVIEWS_SQL = f"""
+SELECT sha256(concat_ws('|', user_id, product_id, strftime(event_datetime, '%Y-%m-%d %H:%M:%S'),
+                        CAST(rating AS VARCHAR))) AS event_id,
+       user_id, product_id, CAST(strftime(event_datetime, '%Y%m%d') AS INTEGER) AS date_key,
+       category, rating, helpful_vote, CAST(verified_purchase AS INTEGER) AS verified_purchase_flag,
+       sentiment, event_type,
+       CAST(year(event_datetime) AS INTEGER) AS year, CAST(month(event_datetime) AS INTEGER) AS month,
+       CAST(day(event_datetime) AS INTEGER) AS day,
+       CAST(dayofweek(event_datetime) + 1 AS INTEGER) AS day_of_week,
+       event_datetime, data_source, ingestion_ts
+FROM ({SILVER_CLEAN_SQL})
+WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND event_datetime IS NOT NULL
+"""
+
+DIM_DATE_SQL = f"""
+SELECT DISTINCT CAST(strftime(event_datetime, '%Y%m%d') AS INTEGER) AS date_key,
+       CAST(event_datetime AS DATE) AS date,
+       CAST(year(event_datetime) AS INTEGER) AS year, CAST(month(event_datetime) AS INTEGER) AS month,
+       CAST(day(event_datetime) AS INTEGER) AS day,
+       CAST(dayofweek(event_datetime) + 1 AS INTEGER) AS day_of_week,
+       CAST(quarter(event_datetime) AS INTEGER) AS quarter,
+       dayofweek(event_datetime) IN (0, 6) AS is_weekend
+FROM ({SILVER_CLEAN_SQL}) WHERE event_datetime IS NOT NULL
+"""
+
+DIM_PRODUCT_SQL = f"""
+SELECT product_id, category,
+       {round_half_up('sum(CAST(rating AS DOUBLE))', 'count(*)')} AS avg_rating,
+       count(*) AS reviews, CAST(sum(helpful_vote) AS BIGINT) AS helpful_votes,
+       {round_half_up('sum(helpful_vote)', 'count(helpful_vote)')} AS avg_helpful_votes,
+       min(event_datetime) AS first_review, max(event_datetime) AS last_review
+FROM ({SILVER_CLEAN_SQL}) GROUP BY product_id, category
+"""
+
+DIM_USER_SQL = f"""
+SELECT user_id, count(*) AS reviews,
+       {round_half_up('sum(CAST(rating AS DOUBLE))', 'count(*)')} AS avg_rating,
+       count(*) FILTER (WHERE verified_purchase) AS verified,
+       {round_half_up('100 * count(*) FILTER (WHERE verified_purchase)', 'count(*)')} AS pct_verified,
+       min(event_datetime) AS first_review, max(event_datetime) AS last_review,
+       count(DISTINCT category) AS categories
+FROM ({SILVER_CLEAN_SQL}) GROUP BY user_id
+"""
+
+DIM_CATEGORY_SQL = f"""
+SELECT category, count(*) AS reviews, count(DISTINCT product_id) AS products,
+       count(DISTINCT user_id) AS users,
+       {round_half_up('sum(CAST(rating AS DOUBLE))', 'count(*)')} AS avg_rating,
+       count(*) FILTER (WHERE sentiment = 'positive') AS positive,
+       count(*) FILTER (WHERE sentiment = 'neutral') AS neutral,
+       count(*) FILTER (WHERE sentiment = 'negative') AS negative,
+       {round_half_up("100 * count(*) FILTER (WHERE sentiment = 'positive')", 'count(*)')} AS pct_positive
+FROM ({SILVER_CLEAN_SQL}) WHERE category IS NOT NULL GROUP BY category
+"""
+
+STAR_JOIN_SQL = f"""
+WITH f AS ({FACT_REVIEWS_SQL}), d AS ({DIM_DATE_SQL}), p AS ({DIM_PRODUCT_SQL}),
+     u AS ({DIM_USER_SQL}), c AS ({DIM_CATEGORY_SQL})
+SELECT f.event_id, f.user_id, f.product_id, f.date_key, f.category, f.rating, f.sentiment,
+       d.is_weekend, d.quarter, p.avg_rating AS product_avg_rating, u.reviews AS user_reviews,
+       c.pct_positive AS category_pct_positive
+FROM f
+LEFT JOIN d ON f.date_key = d.date_key
+LEFT JOIN p ON f.product_id = p.product_id AND f.category IS NOT DISTINCT FROM p.category
+LEFT JOIN u ON f.user_id = u.user_id
+LEFT JOIN c ON f.category = c.category
+"""

@@ -142,3 +142,27 @@ def materialize(spark: SparkSession, bronze: DataFrame, warehouse: str,
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+LANDED_TABLE = "bronze.reviews_landed"
+
+
+def run_all_layers(spark: SparkSession, review_events: DataFrame, landing: str, run_dir: str,
+                   products: DataFrame | None = None, dataset: str = config.DATASET,
+                   now: Column | None = None) -> DataFrame:
+    """Run the whole flow and return ``(table_name, rows)`` for the eight tables.
+
+    Newly landed files stream into ``bronze.reviews_landed`` (checkpointed, so
+    a rerun adds nothing); Bronze is then rebuilt as the bulk rows plus every
+    landed row, and each later layer is rebuilt from the written one before.
+    """
+    from revue.streaming.ingest import StreamTarget, ingest_landing
+
+    config.use_utc(spark)
+    warehouse = f"{run_dir}/warehouse"
+    ensure_layers(spark, warehouse)
+    target = StreamTarget(LANDED_TABLE, warehouse, f"{run_dir}/checkpoints")
+    ingest_landing(spark, landing, target, now=now)
+    bulk = bronze_rows(review_events, now=now)
+    landed = scan_table(spark, LANDED_TABLE, BRONZE_COLUMNS)
+    return materialize(spark, bulk.unionByName(landed), warehouse, products, dataset, now)

@@ -14,14 +14,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revue.functions import rounded_ratio
-from revue.plans.silver import RATING_DECIMAL
+from revue.plans.gold import DIM_CATEGORY_SQL, DIM_DATE_SQL, FACT_REVIEWS_SQL
+from revue.plans.silver import RATING_DECIMAL, SILVER_CLEAN_SQL
+from revue.plans.sqltext import round_half_up
 from revue.schemas import FACT_COLUMNS
 
-_ONE = F.lit(1)
+def _one():
+    return F.lit(1)
 
 
 def _count(name: str = "reviews"):
-    return F.count(_ONE).alias(name)
+    return F.count(_one()).alias(name)
 
 
 def yearly_trend(fact: DataFrame) -> DataFrame:
@@ -165,7 +168,7 @@ def category_volume(clean: DataFrame) -> DataFrame:
 
 
 def layer_counts(bronze: DataFrame, clean: DataFrame, fact: DataFrame) -> DataFrame:
-    parts = [df.agg(F.count(_ONE).alias("rows")).select(F.lit(name).alias("layer"), "rows")
+    parts = [df.agg(F.count(_one()).alias("rows")).select(F.lit(name).alias("layer"), "rows")
              for name, df in (("bronze", bronze), ("silver", clean), ("gold", fact))]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
@@ -175,7 +178,7 @@ def check_summary(silver_checks: DataFrame, gold_checks: DataFrame) -> DataFrame
             .unionByName(gold_checks.withColumn("layer", F.lit("gold"))))
     st = F.col("status")
     return both.groupBy("layer").agg(
-        F.count(_ONE).alias("total"),
+        F.count(_one()).alias("total"),
         F.count_if(st == "pass").alias("passed"),
         F.count_if(st == "warn").alias("warned"),
         F.count_if(st == "fail").alias("failed"),
@@ -190,3 +193,94 @@ def stage_health(layer_counts_df: DataFrame, silver_checks: DataFrame,
                     .select(F.lit(name).alias("stage"), "ok")
               for name, checks in (("silver_checks", silver_checks), ("gold_checks", gold_checks))]
     return layers.unionByName(suites[0]).unionByName(suites[1])
+
+
+# Reference SQL (DuckDB) over the tables ``review_events`` and ``products``.
+_FACT = f"({FACT_REVIEWS_SQL})"
+
+YEARLY_TREND_SQL = f"""
+SELECT year, category, sentiment, count(*) AS reviews FROM {_FACT} GROUP BY year, category, sentiment
+"""
+
+REVIEWS_BY_YEAR_CATEGORY_SQL = f"""
+SELECT year, category, count(*) AS reviews FROM {_FACT} GROUP BY year, category
+"""
+
+CATEGORY_LIST_SQL = f"SELECT DISTINCT category FROM ({DIM_CATEGORY_SQL}) WHERE category IS NOT NULL"
+
+YEAR_LIST_SQL = f"SELECT DISTINCT year FROM ({DIM_DATE_SQL})"
+
+SENTIMENT_SHARE_SQL = f"""
+SELECT sentiment, count(*) AS reviews,
+       {round_half_up('100 * count(*)', '(SELECT count(*) FROM ' + _FACT + ')')} AS pct
+FROM {_FACT} GROUP BY sentiment
+"""
+
+RATING_DISTRIBUTION_SQL = f"""
+SELECT rating, count(*) AS reviews,
+       {round_half_up('100 * count(*)', '(SELECT count(*) FROM ' + _FACT + ')')} AS pct
+FROM {_FACT} GROUP BY rating
+"""
+
+SENTIMENT_BY_CATEGORY_SQL = f"""
+WITH c AS (SELECT category, sentiment, count(*) AS reviews FROM {_FACT} GROUP BY category, sentiment)
+SELECT category, sentiment, reviews,
+       {round_half_up('100 * reviews', 'sum(reviews) OVER (PARTITION BY category)')} AS pct
+FROM c
+"""
+
+VERIFIED_SHARE_SQL = f"""
+SELECT count(*) AS reviews, count(*) FILTER (WHERE verified_purchase_flag = 1) AS verified,
+       {round_half_up('100 * count(*) FILTER (WHERE verified_purchase_flag = 1)', 'count(*)')} AS pct
+FROM {_FACT}
+"""
+
+CATEGORY_RATINGS_SQL = f"SELECT category, avg_rating, reviews FROM ({DIM_CATEGORY_SQL})"
+
+OPERATIONAL_KPIS_SQL = f"""
+SELECT count(DISTINCT user_id) AS users, count(DISTINCT product_id) AS products,
+       {round_half_up('sum(helpful_vote)', 'count(helpful_vote)')} AS avg_helpful_votes,
+       (SELECT rating FROM {_FACT} WHERE rating IS NOT NULL GROUP BY rating
+        ORDER BY count(*) DESC, rating ASC LIMIT 1) AS mode_rating
+FROM {_FACT}
+"""
+
+TOP_PRODUCTS_SQL = f"""
+WITH c AS (SELECT product_id, count(*) AS reviews FROM {_FACT} GROUP BY product_id),
+top AS (SELECT product_id, reviews,
+               CAST(row_number() OVER (ORDER BY reviews DESC, product_id ASC) AS INTEGER) AS rank
+        FROM c ORDER BY reviews DESC, product_id ASC LIMIT 10)
+SELECT top.rank, top.product_id, p.title, top.reviews
+FROM top LEFT JOIN products p ON p.product_id = top.product_id
+"""
+
+EXECUTIVE_KPIS_SQL = f"""
+SELECT count(*) AS reviews,
+       {round_half_up('sum(CAST(rating AS DOUBLE))', 'count(rating)')} AS avg_rating,
+       {round_half_up("100 * count(*) FILTER (WHERE sentiment = 'positive')", 'count(*)')} AS pct_positive,
+       {round_half_up('100 * count(*) FILTER (WHERE verified_purchase_flag = 1)', 'count(*)')} AS pct_verified
+FROM {_FACT}
+"""
+
+SLICED_REPORT_SQL = f"""
+SELECT year, category, sentiment, count(*) AS reviews FROM {_FACT}
+WHERE sentiment IN ('positive', 'negative') AND year IN (2021, 2022) AND category IN ('Electronics')
+GROUP BY year, category, sentiment
+"""
+
+COMPLETENESS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS non_null, "
+    f"{round_half_up(f'100 * count({c})', 'count(*)')} AS pct FROM {_FACT}"
+    for c in FACT_COLUMNS)
+
+CATEGORY_VOLUME_SQL = f"""
+SELECT category, grouping(category) = 1 AS is_total, count(DISTINCT user_id) AS users,
+       count(*) AS reviews
+FROM ({SILVER_CLEAN_SQL}) GROUP BY ROLLUP (category)
+"""
+
+LAYER_COUNTS_SQL = f"""
+SELECT 'bronze' AS layer, count(*) AS rows FROM review_events
+UNION ALL SELECT 'silver', count(*) FROM ({SILVER_CLEAN_SQL})
+UNION ALL SELECT 'gold', count(*) FROM {_FACT}
+"""

@@ -18,6 +18,8 @@ from revue.functions import (day_of_week, event_time_seconds, rounded_ratio, sen
 from revue.operators.cleaning import (dedup_by_key, fill_defaults, filter_rating_range,
                                       filter_required, latest_per_key)
 from revue.operators.joins import enrich_product_stats
+from revue.plans.bronze import BRONZE_ROWS_SQL
+from revue.plans.sqltext import round_half_up
 from revue.schemas import SILVER_CLEAN_COLUMNS, SILVER_ENRICHED_COLUMNS
 
 DEDUP_KEYS = ("user_id", "product_id", "timestamp")
@@ -143,3 +145,99 @@ def silver_enriched(bronze: DataFrame, dataset: str = DATASET, now: Column | Non
     latest = latest_per_key(enriched_rows(bronze, dataset, now), ["event_id"], "event_datetime")
     latest = latest.drop("_kafka_partition", "_kafka_offset")
     return enrich_product_stats(latest, product_stats(latest)).select(*SILVER_ENRICHED_COLUMNS)
+
+
+# Reference SQL (DuckDB) over the table ``review_events``.
+
+_SENTIMENT_SQL = ("CASE WHEN rating >= 4.0 THEN 'positive' WHEN rating = 3.0 THEN 'neutral' "
+                  "ELSE 'negative' END")
+_VALID_SQL = ("user_id IS NOT NULL AND rating IS NOT NULL AND rating BETWEEN 1.0 AND 5.0 "
+              "AND NOT isnan(rating) AND product_id IS NOT NULL")
+_SURVIVOR_SQL = ", ".join(f"{c} ASC NULLS LAST" for c in
+                          ("_kafka_partition", "_kafka_offset", "event_type", "rating", "category",
+                           "verified_purchase", "helpful_vote", "data_source", "ingestion_ts"))
+
+SILVER_CLEAN_SQL = f"""
+WITH bronze AS ({BRONZE_ROWS_SQL}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, product_id, "timestamp"
+                               ORDER BY {_SURVIVOR_SQL}) AS _rank
+  FROM bronze WHERE {_VALID_SQL}
+)
+SELECT user_id, product_id, event_type, CAST(rating AS FLOAT) AS rating, {_SENTIMENT_SQL} AS sentiment,
+       trim(category, ' ') AS category, verified_purchase, TRY_CAST(helpful_vote AS INTEGER) AS helpful_vote,
+       epoch_ms("timestamp" - ("timestamp" % 1000)) AS event_datetime, data_source, ingestion_ts
+FROM ranked WHERE _rank = 1
+"""
+
+SILVER_RETENTION_SQL = f"""
+WITH b AS (SELECT count(*) AS n FROM review_events),
+     s AS (SELECT count(*) AS n FROM ({SILVER_CLEAN_SQL}))
+SELECT b.n AS bronze_rows, s.n AS silver_rows, b.n - s.n AS removed,
+       {round_half_up('100 * s.n', 'b.n')} AS pct_kept
+FROM b, s
+"""
+
+SILVER_SENTIMENT_COUNTS_SQL = f"""
+SELECT category, sentiment, count(*) AS reviews FROM ({SILVER_CLEAN_SQL})
+GROUP BY category, sentiment ORDER BY category NULLS FIRST, sentiment
+"""
+
+REJECTION_REASONS_SQL = f"""
+WITH bronze AS ({BRONZE_ROWS_SQL}),
+tagged AS (
+  SELECT user_id, product_id, "timestamp",
+         CASE WHEN user_id IS NULL THEN 'null_user'
+              WHEN rating IS NULL THEN 'null_rating'
+              WHEN rating < 1.0 OR rating > 5.0 OR isnan(rating) THEN 'rating_out_of_range'
+              WHEN product_id IS NULL THEN 'null_product' END AS reason
+  FROM bronze
+),
+counted AS (
+  SELECT reason, count(*) AS rows FROM tagged WHERE reason IS NOT NULL GROUP BY reason
+  UNION ALL
+  SELECT 'duplicate', sum(n - 1) FROM (
+    SELECT count(*) AS n FROM tagged WHERE reason IS NULL GROUP BY user_id, product_id, "timestamp")
+)
+SELECT reason, CAST(rows AS BIGINT) AS rows FROM counted WHERE rows > 0
+"""
+
+
+def silver_enriched_sql(now_text: str) -> str:
+    """Reference SQL of ``reviews_enriched`` with the run time fixed to ``now_text``."""
+    return f"""
+WITH bronze AS ({BRONZE_ROWS_SQL}),
+base AS (
+  SELECT event_id, user_id, product_id, coalesce(event_type, 'review') AS event_type,
+         CAST(rating AS FLOAT) AS rating, {_SENTIMENT_SQL} AS sentiment, category,
+         verified_purchase, TRY_CAST(helpful_vote AS INTEGER) AS helpful_vote, event_datetime,
+         CAST(year(event_datetime) AS INTEGER) AS review_year,
+         CAST(month(event_datetime) AS INTEGER) AS review_month,
+         CAST(day(event_datetime) AS INTEGER) AS review_day,
+         CAST(dayofweek(event_datetime) + 1 AS INTEGER) AS day_of_week,
+         coalesce(data_source, '{DATASET}') AS data_source,
+         coalesce(ingestion_ts, '{now_text}') AS ingestion_ts,
+         _kafka_partition, _kafka_offset
+  FROM bronze
+  WHERE {_VALID_SQL} AND event_id IS NOT NULL
+),
+latest AS (
+  SELECT * EXCLUDE (_rank) FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY event_datetime DESC NULLS LAST,
+           _kafka_partition ASC NULLS LAST, _kafka_offset ASC NULLS LAST, event_type ASC NULLS LAST,
+           rating ASC NULLS LAST, category ASC NULLS LAST, verified_purchase ASC NULLS LAST,
+           helpful_vote ASC NULLS LAST, data_source ASC NULLS LAST,
+           ingestion_ts ASC NULLS LAST) AS _rank
+    FROM base) WHERE _rank = 1
+),
+stats AS (
+  SELECT product_id, {round_half_up('sum(CAST(rating AS DOUBLE))', 'count(*)')} AS avg_product_rating,
+         count(*) AS total_reviews_product
+  FROM latest GROUP BY product_id
+)
+SELECT l.event_id, l.user_id, l.product_id, l.event_type, l.rating, l.sentiment, l.category,
+       l.verified_purchase, l.helpful_vote, l.event_datetime, l.review_year, l.review_month,
+       l.review_day, l.day_of_week, l.data_source, l.ingestion_ts, s.avg_product_rating,
+       s.total_reviews_product
+FROM latest l LEFT JOIN stats s ON l.product_id = s.product_id
+"""
