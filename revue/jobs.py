@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revue import config
 from revue.plans import audits, bronze, reports, silver
-from revue.plans.pipeline import Layers
+from revue.plans.pipeline import Layers, build_tables
 from revue.plans.upsert import upsert_by_file
 from revue.operators.joins import star_join as attach_dimensions
 from revue.schemas import BRONZE_COLUMNS, FACT_COLUMNS, SILVER_CLEAN_COLUMNS, SILVER_ENRICHED_COLUMNS
@@ -148,7 +148,11 @@ def silver_enriched_upsert(spark, folder):
 
 @_job
 def silver_checks(spark, folder):
-    return layers(spark, folder).silver_checks
+    """The 25 Silver checks, run on the written ``reviews_enriched``."""
+    lay = layers(spark, folder)
+    wh = _warehouse(spark, "silver_checks")
+    lay.use(silver_enriched=overwrite_table(lay.silver_enriched, config.SILVER_ENRICHED_TABLE, wh))
+    return lay.silver_checks
 
 
 # Gold --------------------------------------------------------------------------------
@@ -185,12 +189,16 @@ def gold_dim_category(spark, folder):
 
 @_job
 def gold_checks(spark, folder):
-    return layers(spark, folder).gold_checks
+    """The 30 Gold checks, run on the written fact and dimensions."""
+    return _built(spark, folder, "gold_checks").gold_checks
 
 
 @_job
 def star_join(spark, folder):
+    """Every fact row with its four dimensions; Silver is written once and read by all five."""
     lay = layers(spark, folder)
+    lay.use(silver_clean=overwrite_table(lay.silver_clean, config.SILVER_CLEAN_TABLE,
+                                         _warehouse(spark, "star_join"), ["category"]))
     return attach_dimensions(lay.fact, lay.dim_date, lay.dim_product, lay.dim_user, lay.dim_category)
 
 
@@ -288,25 +296,23 @@ def approx_distinct_reviewers(spark, folder):
 
 @_job
 def layer_counts(spark, folder):
-    return layers(spark, folder).layer_counts
+    lay = layers(spark, folder)
+    return reports.layer_counts_one_pass(lay.bronze, lay.silver_clean)
 
 
-def _checked_layers(spark, folder) -> Layers:
-    """Layers with Silver written once, so the checks and counts reuse it."""
+def _built(spark, folder, name: str, checks_too: bool = False) -> Layers:
+    """Layers over written tables, for jobs that read a layer more than once."""
     lay = layers(spark, folder)
-    wh = _warehouse(spark, "checked_layers")
-    lay.use(silver_clean=overwrite_table(lay.silver_clean, config.SILVER_CLEAN_TABLE, wh, ["category"]),
-            silver_enriched=overwrite_table(lay.silver_enriched, config.SILVER_ENRICHED_TABLE, wh))
-    return lay
+    return build_tables(spark, lay.bronze, _warehouse(spark, name), checks_too=checks_too)
 
 
 @_job
 def check_summary(spark, folder):
-    lay = _checked_layers(spark, folder)
+    lay = _built(spark, folder, "check_summary")
     return reports.check_summary(lay.silver_checks, lay.gold_checks)
 
 
 @_job
 def stage_health(spark, folder):
-    lay = _checked_layers(spark, folder)
+    lay = _built(spark, folder, "stage_health")
     return reports.stage_health(lay.layer_counts, lay.silver_checks, lay.gold_checks)

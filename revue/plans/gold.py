@@ -17,9 +17,20 @@ from revue.plans.sqltext import round_half_up
 from revue.schemas import FACT_COLUMNS
 
 
+FACT_REQUIRED = ("user_id", "product_id", "event_datetime")
+
+
+def fact_row_condition():
+    """True for the clean rows that become fact rows."""
+    cond = F.lit(True)
+    for c in FACT_REQUIRED:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
 def fact_reviews(clean: DataFrame) -> DataFrame:
     """One row per clean review with a time, keyed by a hash that may repeat."""
-    rows = filter_required(clean, ["user_id", "product_id", "event_datetime"])
+    rows = filter_required(clean, FACT_REQUIRED)
     ts = F.col("event_datetime")
     return rows.select(
         surrogate_key("user_id", "product_id", ts, "rating").alias("event_id"),

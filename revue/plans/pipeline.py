@@ -112,11 +112,12 @@ WRITTEN_TABLES = (config.BRONZE_TABLE, config.SILVER_CLEAN_TABLE, config.SILVER_
                   config.DIM_USER_TABLE, config.DIM_CATEGORY_TABLE)
 
 
-def materialize(spark: SparkSession, bronze: DataFrame, warehouse: str,
-                products: DataFrame | None = None, dataset: str = config.DATASET,
-                now: Column | None = None) -> DataFrame:
-    """Write Bronze, both Silvers, the fact and the four dimensions, run the 55
-    checks into tables, publish the report views and return ``(table_name, rows)``.
+def build_tables(spark: SparkSession, bronze: DataFrame, warehouse: str,
+                 dataset: str = config.DATASET, now: Column | None = None,
+                 checks_too: bool = True) -> Layers:
+    """Write Bronze, both Silvers, the fact and the four dimensions (and the check
+    results), each built from the written table before it; return the layers
+    over the written tables.
 
     Every table is replaced whole, so a rerun gives the same tables.
     """
@@ -131,8 +132,18 @@ def materialize(spark: SparkSession, bronze: DataFrame, warehouse: str,
     for attr, name in (("dim_date", config.DIM_DATE_TABLE), ("dim_product", config.DIM_PRODUCT_TABLE),
                        ("dim_user", config.DIM_USER_TABLE), ("dim_category", config.DIM_CATEGORY_TABLE)):
         lay.use(**{attr: overwrite_table(getattr(lay, attr), name, warehouse)})
-    lay.use(silver_checks=overwrite_table(lay.silver_checks, "silver.check_results", warehouse),
-            gold_checks=overwrite_table(lay.gold_checks, "gold.check_results", warehouse))
+    if checks_too:
+        lay.use(silver_checks=overwrite_table(lay.silver_checks, "silver.check_results", warehouse),
+                gold_checks=overwrite_table(lay.gold_checks, "gold.check_results", warehouse))
+    return lay
+
+
+def materialize(spark: SparkSession, bronze: DataFrame, warehouse: str,
+                products: DataFrame | None = None, dataset: str = config.DATASET,
+                now: Column | None = None) -> DataFrame:
+    """Build every table, run the 55 checks, publish the report views and return
+    ``(table_name, rows)`` for the eight layer tables."""
+    lay = build_tables(spark, bronze, warehouse, dataset, now)
     for view, df in lay.report_views(products).items():
         define_view(df, view)
     counts = [scan_table(spark, t).agg(F.count(F.lit(1)).alias("rows"))

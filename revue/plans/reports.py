@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revue.functions import rounded_ratio
-from revue.plans.gold import DIM_CATEGORY_SQL, DIM_DATE_SQL, FACT_REVIEWS_SQL
+from revue.plans.gold import DIM_CATEGORY_SQL, DIM_DATE_SQL, FACT_REVIEWS_SQL, fact_row_condition
 from revue.plans.silver import RATING_DECIMAL, SILVER_CLEAN_SQL
 from revue.plans.sqltext import round_half_up
 from revue.schemas import FACT_COLUMNS
@@ -173,6 +173,18 @@ def layer_counts(bronze: DataFrame, clean: DataFrame, fact: DataFrame) -> DataFr
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def layer_counts_one_pass(bronze: DataFrame, clean: DataFrame) -> DataFrame:
+    """Layer counts with Silver and the fact counted in one pass over Silver.
+
+    A clean row is a fact row exactly when it passes the fact's filter.
+    """
+    b = bronze.agg(F.count(_one()).alias("rows")).select(F.lit("bronze").alias("layer"), "rows")
+    s = clean.agg(F.count(_one()).alias("silver"),
+                  F.count_if(fact_row_condition()).alias("gold"))
+    s = s.unpivot([], ["silver", "gold"], "layer", "rows")
+    return b.unionByName(s)
+
+
 def check_summary(silver_checks: DataFrame, gold_checks: DataFrame) -> DataFrame:
     both = (silver_checks.withColumn("layer", F.lit("silver"))
             .unionByName(gold_checks.withColumn("layer", F.lit("gold"))))

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from revue.config import DATASET, RATING_MAX, RATING_MIN
 from revue.functions import (day_of_week, event_time_seconds, rounded_ratio, sentiment,
                              trim_spaces, try_int)
-from revue.operators.cleaning import (dedup_by_key, fill_defaults, filter_rating_range,
+from revue.operators.cleaning import (SURVIVOR_ORDER, dedup_by_key, fill_defaults, filter_rating_range,
                                       filter_required, latest_per_key)
 from revue.operators.joins import enrich_product_stats
 from revue.plans.bronze import BRONZE_ROWS_SQL
@@ -101,27 +101,38 @@ def run_time_text(now: Column | None = None) -> Column:
 
 def enriched_rows(bronze: DataFrame, dataset: str = DATASET, now: Column | None = None,
                   keep: tuple[str, ...] = ()) -> DataFrame:
-    """Validated rows with defaults, typed columns and date parts, before the dedup.
+    """Validated rows with defaults and typed columns, before the dedup.
 
     ``keep`` names further input columns carried along unchanged."""
     valid = valid_reviews(bronze, ("user_id", "rating", "product_id", "event_id"))
     base = fill_defaults(valid, {"event_type": "review", "data_source": dataset,
                                  "ingestion_ts": run_time_text(now)})
-    ts = F.col("event_datetime")
     return base.select(
         "event_id", "user_id", "product_id", "event_type",
         F.col("rating").cast(T.FloatType()).alias("rating"),
-        sentiment("rating").alias("sentiment"),
         "category",
         F.col("verified_purchase").cast(T.BooleanType()).alias("verified_purchase"),
         try_int("helpful_vote").alias("helpful_vote"),
-        ts.alias("event_datetime"),
-        F.year(ts).alias("review_year"), F.month(ts).alias("review_month"),
-        F.dayofmonth(ts).alias("review_day"), day_of_week(ts).alias("day_of_week"),
-        "data_source", "ingestion_ts", "_kafka_partition", "_kafka_offset", *keep,
+        "event_datetime", "data_source", "ingestion_ts", "_kafka_partition", "_kafka_offset", *keep,
     )
 
 
+# Survivor order of the event-id dedup: every column takes part, so the
+# survivor is fixed and both uses of the deduplicated rows (the statistics
+# and the rows themselves) share one shuffle.
+ENRICHED_TIE_BREAK = SURVIVOR_ORDER + ("user_id", "product_id")
+
+
+def with_date_parts(events: DataFrame) -> DataFrame:
+    """Add sentiment and the UTC date parts of ``event_datetime``."""
+    ts = F.col("event_datetime")
+    return events.withColumns({
+        "sentiment": sentiment("rating"),
+        "review_year": F.year(ts), "review_month": F.month(ts),
+        "review_day": F.dayofmonth(ts), "day_of_week": day_of_week(ts),
+    })
+
+
 # Ratings are summed as exact decimals so the average rounds from the exact ratio.
 RATING_DECIMAL = T.DecimalType(12, 4)
 
@@ -142,9 +153,10 @@ def product_stats(events: DataFrame) -> DataFrame:
 
 def silver_enriched(bronze: DataFrame, dataset: str = DATASET, now: Column | None = None) -> DataFrame:
     """Build ``reviews_enriched``: one row per event id, latest event time first."""
-    latest = latest_per_key(enriched_rows(bronze, dataset, now), ["event_id"], "event_datetime")
-    latest = latest.drop("_kafka_partition", "_kafka_offset")
-    return enrich_product_stats(latest, product_stats(latest)).select(*SILVER_ENRICHED_COLUMNS)
+    latest = latest_per_key(enriched_rows(bronze, dataset, now), ["event_id"], "event_datetime",
+                            ENRICHED_TIE_BREAK)
+    joined = enrich_product_stats(latest, product_stats(latest))
+    return with_date_parts(joined).select(*SILVER_ENRICHED_COLUMNS)
 
 
 # Reference SQL (DuckDB) over the table ``review_events``.
@@ -227,7 +239,7 @@ latest AS (
            _kafka_partition ASC NULLS LAST, _kafka_offset ASC NULLS LAST, event_type ASC NULLS LAST,
            rating ASC NULLS LAST, category ASC NULLS LAST, verified_purchase ASC NULLS LAST,
            helpful_vote ASC NULLS LAST, data_source ASC NULLS LAST,
-           ingestion_ts ASC NULLS LAST) AS _rank
+           ingestion_ts ASC NULLS LAST, user_id ASC NULLS LAST, product_id ASC NULLS LAST) AS _rank
     FROM base) WHERE _rank = 1
 ),
 stats AS (

@@ -25,17 +25,15 @@ from pyspark.sql import functions as F
 
 from revue.config import DATASET
 from revue.functions import rounded_ratio
-from revue.operators.cleaning import SURVIVOR_ORDER, latest_per_key
+from revue.operators.cleaning import latest_per_key
 from revue.plans.bronze import bronze_rows
-from revue.plans.silver import RATING_DECIMAL, enriched_rows
+from revue.plans.silver import ENRICHED_TIE_BREAK, RATING_DECIMAL, enriched_rows, with_date_parts
 from revue.schemas import SILVER_ENRICHED_COLUMNS
 from revue.sources.tables import ensure_layers, overwrite_table
 
 STATE_TABLE = "silver.reviews_enriched_events"
 STATS_TABLE = "silver.reviews_enriched_product_stats"
-_EVENT_COLUMNS = [c for c in SILVER_ENRICHED_COLUMNS
-                  if c not in ("avg_product_rating", "total_reviews_product")]
-_TIE = ("_batch", "_is_new") + SURVIVOR_ORDER
+_TIE = ("_batch", "_is_new") + ENRICHED_TIE_BREAK
 
 
 def _contributions(rows: DataFrame, sign: int) -> DataFrame:
@@ -71,19 +69,19 @@ def enriched_view(state: DataFrame, stats: DataFrame) -> DataFrame:
     s = stats.select("product_id",
                      rounded_ratio("rating_sum", "reviews").alias("avg_product_rating"),
                      F.col("reviews").cast("long").alias("total_reviews_product"))
-    return state.join(s, "product_id", "left").select(*SILVER_ENRICHED_COLUMNS)
+    return with_date_parts(state.join(s, "product_id", "left")).select(*SILVER_ENRICHED_COLUMNS)
 
 
 def _empty_state(spark: SparkSession, bronze: DataFrame, dataset: str):
     rows = enriched_rows(bronze.withColumn("_batch", F.lit(None).cast("string")), dataset,
                          keep=("_batch",)).limit(0)
-    state = rows.select(*_EVENT_COLUMNS, "_kafka_partition", "_kafka_offset", "_batch")
+    state = rows
     stats = spark.createDataFrame([], "product_id string, rating_sum decimal(38,4), reviews bigint")
     return state, stats
 
 
 def upsert_by_file(spark: SparkSession, review_events: DataFrame, run_dir: str,
-                   merges: int = 8, dataset: str = DATASET) -> DataFrame:
+                   merges: int = 4, dataset: str = DATASET) -> DataFrame:
     """Bring ``reviews_enriched`` up to date batch by batch, one batch per landed file.
 
     Files are taken in name order and merged in ``merges`` rounds of
