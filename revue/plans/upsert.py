@@ -5,13 +5,14 @@ batch each came from) and per-product rating sums and counts. Merging a batch
 
 1. picks each event id's best row within the batch,
 2. contests it against the stored row of the same id: the later event time
-   wins, and on equal times the row from the earlier batch (the stored one on
-   a full tie) stays,
+   wins; equal times fall back to the same fixed column order the full
+   rebuild uses, and on a full tie the stored row stays,
 3. replaces the contested rows and applies the change in rating sum and count
    to the touched products only.
 
-The rule is associative, so merging several files at once equals merging
-them one after another in file order, and merging a batch again changes
+The rule picks the greatest row under one total order, so it is associative
+and commutative: merging several files at once equals merging them one after
+another, the result equals a full rebuild, and merging a batch again changes
 nothing. The enriched table is the event rows joined to their product's
 statistics.
 """
@@ -33,7 +34,8 @@ from revue.sources.tables import ensure_layers, overwrite_table
 
 STATE_TABLE = "silver.reviews_enriched_events"
 STATS_TABLE = "silver.reviews_enriched_product_stats"
-_TIE = ("_batch", "_is_new") + ENRICHED_TIE_BREAK
+# The same total order as the rebuild, then the stored row on a full tie.
+_TIE = ENRICHED_TIE_BREAK + ("_is_new",)
 
 
 def _contributions(rows: DataFrame, sign: int) -> DataFrame:
@@ -44,7 +46,7 @@ def _contributions(rows: DataFrame, sign: int) -> DataFrame:
 
 def merge_batch(state: DataFrame, stats: DataFrame, batch: DataFrame,
                 dataset: str = DATASET) -> tuple[DataFrame, DataFrame]:
-    """Merge Bronze rows of one or more batches (column ``_batch`` orders them).
+    """Merge Bronze rows of one or more batches (``_batch`` names each row's file).
 
     Returns the new event rows and product statistics (not yet written).
     """
