@@ -202,6 +202,14 @@ def star_join(spark, folder):
     return attach_dimensions(lay.fact, lay.dim_date, lay.dim_product, lay.dim_user, lay.dim_category)
 
 
+@_job
+def fact_dimension_orphans(spark, folder):
+    """Fact rows without a matching dimension row, per dimension, over the written Gold tables."""
+    lay = _built(spark, folder, "fact_dimension_orphans")
+    return audits.fact_dimension_orphans(lay.fact, lay.dim_date, lay.dim_product, lay.dim_user,
+                                         lay.dim_category)
+
+
 @_job
 def fact_key_collisions(spark, folder):
     return audits.fact_key_collisions(layers(spark, folder).fact)
