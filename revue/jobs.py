@@ -308,19 +308,22 @@ def layer_counts(spark, folder):
     return reports.layer_counts_one_pass(lay.bronze, lay.silver_clean)
 
 
-def _built(spark, folder, name: str, checks_too: bool = False) -> Layers:
-    """Layers over written tables, for jobs that read a layer more than once."""
+def _built(spark, folder, name: str, enriched: bool = False) -> Layers:
+    """Layers over written Silver and Gold tables, for jobs that read a layer more
+    than once. Bronze stays a lazy read of the input; ``enriched`` also writes
+    ``reviews_enriched``."""
     lay = layers(spark, folder)
-    return build_tables(spark, lay.bronze, _warehouse(spark, name), checks_too=checks_too)
+    return build_tables(spark, lay.bronze, _warehouse(spark, name), checks_too=False,
+                        write_bronze=False, write_enriched=enriched)
 
 
 @_job
 def check_summary(spark, folder):
-    lay = _built(spark, folder, "check_summary")
+    lay = _built(spark, folder, "check_summary", enriched=True)
     return reports.check_summary(lay.silver_checks, lay.gold_checks)
 
 
 @_job
 def stage_health(spark, folder):
-    lay = _built(spark, folder, "stage_health")
+    lay = _built(spark, folder, "stage_health", enriched=True)
     return reports.stage_health(lay.layer_counts, lay.silver_checks, lay.gold_checks)

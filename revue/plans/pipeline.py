@@ -114,20 +114,25 @@ WRITTEN_TABLES = (config.BRONZE_TABLE, config.SILVER_CLEAN_TABLE, config.SILVER_
 
 def build_tables(spark: SparkSession, bronze: DataFrame, warehouse: str,
                  dataset: str = config.DATASET, now: Column | None = None,
-                 checks_too: bool = True) -> Layers:
+                 checks_too: bool = True, write_bronze: bool = True,
+                 write_enriched: bool = True) -> Layers:
     """Write Bronze, both Silvers, the fact and the four dimensions (and the check
     results), each built from the written table before it; return the layers
     over the written tables.
 
-    Every table is replaced whole, so a rerun gives the same tables.
+    ``write_bronze`` and ``write_enriched`` may be turned off for jobs that read
+    those layers at most once. Every table is replaced whole, so a rerun gives
+    the same tables.
     """
     ensure_layers(spark, warehouse)
-    b = overwrite_table(bronze.select(*BRONZE_COLUMNS), config.BRONZE_TABLE, warehouse, ["category"])
+    b = (overwrite_table(bronze.select(*BRONZE_COLUMNS), config.BRONZE_TABLE, warehouse, ["category"])
+         if write_bronze else bronze)
     lay = Layers(spark, b, dataset, now)
     lay.use(silver_clean=overwrite_table(lay.silver_clean, config.SILVER_CLEAN_TABLE, warehouse,
-                                         ["category"]),
-            silver_enriched=overwrite_table(lay.silver_enriched, config.SILVER_ENRICHED_TABLE,
-                                            warehouse))
+                                         ["category"]))
+    if write_enriched:
+        lay.use(silver_enriched=overwrite_table(lay.silver_enriched, config.SILVER_ENRICHED_TABLE,
+                                                warehouse))
     lay.use(fact=overwrite_table(lay.fact, config.FACT_TABLE, warehouse, ["category"]))
     for attr, name in (("dim_date", config.DIM_DATE_TABLE), ("dim_product", config.DIM_PRODUCT_TABLE),
                        ("dim_user", config.DIM_USER_TABLE), ("dim_category", config.DIM_CATEGORY_TABLE)):
