@@ -44,9 +44,19 @@ def year_list(dim_date: DataFrame) -> DataFrame:
 
 
 def _share_of_total(counts: DataFrame, partition: Sequence[str] = ()) -> DataFrame:
-    w = Window.partitionBy(*partition) if partition else Window.partitionBy()
-    return counts.withColumn("pct", rounded_ratio(F.col("reviews") * 100,
-                                                  F.sum("reviews").over(w)))
+    """Add ``pct``: each row's share of all rows (or of its ``partition`` group).
+
+    The totals are a grouped aggregate joined back (one row overall, or one per
+    group), so no single task ever has to hold every group.
+    """
+    if not partition:
+        total = counts.agg(F.sum("reviews").alias("_total"))
+        joined = counts.crossJoin(total)
+    else:
+        total = counts.groupBy(*partition).agg(F.sum("reviews").alias("_total"))
+        cond = [counts[c].eqNullSafe(total[c]) for c in partition]
+        joined = counts.join(total, cond, "inner").select(counts["*"], total["_total"])
+    return joined.withColumn("pct", rounded_ratio(F.col("reviews") * 100, "_total")).drop("_total")
 
 
 def sentiment_share(fact: DataFrame) -> DataFrame:

@@ -19,8 +19,6 @@ statistics.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,21 +84,20 @@ def upsert_by_file(spark: SparkSession, review_events: DataFrame, run_dir: str,
                    merges: int = 4, dataset: str = DATASET) -> DataFrame:
     """Bring ``reviews_enriched`` up to date batch by batch, one batch per landed file.
 
-    Files are taken in name order and merged in ``merges`` rounds of
-    consecutive files (an associative merge makes this equal to one merge per
-    file). Each round writes the state as new table versions below
-    ``run_dir``, which also cuts the lineage. Returns the enriched table.
+    The merge is associative and commutative, so files can be merged in any
+    grouping: each file goes to one of ``merges`` rounds by a hash of its
+    name, and no list of files is ever gathered on the driver. Each round
+    writes the state as new table versions below ``run_dir``, which also cuts
+    the lineage. Returns the enriched table.
     """
     warehouse = f"{run_dir}/warehouse"
     ensure_layers(spark, warehouse)
     bronze = bronze_rows(review_events, "file_name", extra=("file_name",)) \
         .withColumnRenamed("file_name", "_batch")
-    names = [r[0] for r in bronze.select("_batch").distinct().orderBy("_batch").collect()]
     state, stats = _empty_state(spark, bronze, dataset)
-    size = max(1, math.ceil(len(names) / max(1, merges)))
-    for i in range(0, len(names), size):
-        lo, hi = names[i], names[min(i + size, len(names)) - 1]
-        batch = bronze.where(F.col("_batch").between(lo, hi))
+    rounds = max(1, merges)
+    for i in range(rounds):
+        batch = bronze.where(F.pmod(F.xxhash64("_batch"), F.lit(rounds)) == i)
         state, stats = merge_batch(state, stats, batch, dataset)
         state = overwrite_table(state, STATE_TABLE, warehouse)
         stats = overwrite_table(stats, STATS_TABLE, warehouse)

@@ -77,15 +77,13 @@ def widen_table(spark: SparkSession, name: str, columns: Mapping[str, str]) -> N
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(new)})")
 
 
-def storage_bytes(spark: SparkSession, df: DataFrame) -> int:
-    """Bytes of the files behind a file-based DataFrame, from file metadata only."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in df.inputFiles():
-        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(f))
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
+def storage_bytes(df: DataFrame) -> int:
+    """Bytes of the files behind a table scan, from the scan's own file index.
+
+    No file is opened and no per-file call is made from the driver.
+    """
+    stats = df._jdf.queryExecution().optimizedPlan().stats()
+    return int(stats.sizeInBytes().toString())
 
 
 def compact_table(df: DataFrame, name: str, warehouse: str, cluster_by: str = "product_id",
@@ -102,7 +100,7 @@ def compact_table(df: DataFrame, name: str, warehouse: str, cluster_by: str = "p
     ``files_per_partition`` files.
     """
     if files_per_partition is None:
-        size = storage_bytes(df.sparkSession, df)
+        size = storage_bytes(df)
         files_per_partition = max(1, math.ceil(size / target_file_bytes))
     tie = F.xxhash64(*df.columns).alias("_row_hash")
     ordered = (df.withColumn("_row_hash", tie)
