@@ -68,9 +68,3 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     Each run gets its own folder, so a job never has to clear an earlier one.
     """
     return f"{shared_root(spark)}/revue/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` write below the shared root."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/revue/rdd-checkpoints")

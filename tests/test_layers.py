@@ -39,8 +39,7 @@ def test_enriched_matches_reference_with_fixed_run_time(spark, scale):
 def test_bronze_splits_into_silver_and_rejections(spark, scale):
     lay = jobs.layers(spark, data_dir(scale))
     bronze_n = lay.bronze.count()
-    rejected = sum(r["rows"] for r in __import__("revue.plans.silver", fromlist=["x"])
-                   .rejection_reasons(lay.bronze).collect())
+    rejected = sum(r["rows"] for r in silver.rejection_reasons(lay.bronze).collect())
     assert bronze_n == lay.silver_clean.count() + rejected
 
 
