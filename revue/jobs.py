@@ -62,8 +62,8 @@ def bronze_bulk_load(spark, folder):
 def bronze_compact(spark, folder):
     """Rewrite Bronze into few files per category, ordered by product."""
     wh = _warehouse(spark, "bronze_compact")
-    table = overwrite_table(layers(spark, folder).bronze, config.BRONZE_TABLE, wh, ["category"])
-    return compact_table(table, "bronze.reviews_compacted", wh).select(*BRONZE_COLUMNS)
+    overwrite_table(layers(spark, folder).bronze, config.BRONZE_TABLE, wh, ["category"])
+    return compact_table(spark, config.BRONZE_TABLE, "bronze.reviews_compacted", wh).select(*BRONZE_COLUMNS)
 
 
 @_job

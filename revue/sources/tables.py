@@ -30,20 +30,31 @@ def table_path(warehouse: str, name: str) -> str:
     return f"{warehouse}/{db}.db/{table}/v-{uuid.uuid4().hex[:12]}"
 
 
+def schema_ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+
+
 def overwrite_table(df: DataFrame, name: str, warehouse: str,
                     partition_by: Sequence[str] | None = None, fmt: str = "parquet",
                     properties: Mapping[str, str] | None = None) -> DataFrame:
     """Replace table ``name`` whole with ``df`` and return the table read back.
 
-    Column order of the result is ``df``'s, even for partition columns.
+    The rows are written to a fresh folder first; only when that write has
+    committed is the catalog entry pointed at it, so a failed job leaves the
+    previous version in place. Column order of the result is ``df``'s, even
+    for partition columns.
     """
     spark = df.sparkSession
     path = table_path(warehouse, name)
-    writer = df.write.format(fmt).mode("errorifexists").option("path", path)
+    writer = df.write.format(fmt).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    writer.save(path)
+    parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    writer.saveAsTable(name)
+    spark.sql(f"CREATE TABLE {name} ({schema_ddl(df)}) USING {fmt}{parts} LOCATION '{path}'")
+    if partition_by:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     if properties:
         set_properties(spark, name, properties)
     return scan_table(spark, name, df.columns)
@@ -77,19 +88,18 @@ def widen_table(spark: SparkSession, name: str, columns: Mapping[str, str]) -> N
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(new)})")
 
 
-def storage_bytes(df: DataFrame) -> int:
-    """Bytes of the files behind a table scan, from the scan's own file index.
-
-    No file is opened and no per-file call is made from the driver.
-    """
-    stats = df._jdf.queryExecution().optimizedPlan().stats()
-    return int(stats.sizeInBytes().toString())
+def table_bytes(spark: SparkSession, name: str) -> int:
+    """Total file size of a table, from file metadata (no data is read)."""
+    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS NOSCAN")
+    detail = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Statistics'").first()
+    return int(detail["data_type"].split(" ")[0]) if detail else 0
 
 
-def compact_table(df: DataFrame, name: str, warehouse: str, cluster_by: str = "product_id",
+def compact_table(spark: SparkSession, source: str, name: str, warehouse: str,
+                  cluster_by: str = "product_id",
                   partition_by: str = "category", files_per_partition: int | None = None,
                   target_file_bytes: int = 512 * 1024 * 1024) -> DataFrame:
-    """Rewrite a table into few large files clustered by ``cluster_by`` within each
+    """Rewrite table ``source`` as table ``name`` in few large files clustered by ``cluster_by`` within each
     ``partition_by`` value; the rows are unchanged. Always writes a new table.
 
     Rows are range-partitioned on (partition value, cluster key, row hash) and
@@ -99,9 +109,9 @@ def compact_table(df: DataFrame, name: str, warehouse: str, cluster_by: str = "p
     partition value it covers, so a partition value gets at most
     ``files_per_partition`` files.
     """
+    df = spark.table(source)
     if files_per_partition is None:
-        size = storage_bytes(df)
-        files_per_partition = max(1, math.ceil(size / target_file_bytes))
+        files_per_partition = max(1, math.ceil(table_bytes(spark, source) / target_file_bytes))
     tie = F.xxhash64(*df.columns).alias("_row_hash")
     ordered = (df.withColumn("_row_hash", tie)
                  .repartitionByRange(files_per_partition, partition_by, cluster_by, "_row_hash")

@@ -73,7 +73,7 @@ def test_compaction_keeps_rows_and_orders_by_product(spark):
     wh = f"{new_run_dir(spark, 'test_compact')}/warehouse"
     ensure_layers(spark, wh)
     table = overwrite_table(lay.bronze.repartition(16), "bronze.reviews_raw", wh, ["category"])
-    out = compact_table(table, "bronze.reviews_compacted", wh, files_per_partition=3)
+    out = compact_table(spark, "bronze.reviews_raw", "bronze.reviews_compacted", wh, files_per_partition=3)
     cols = [c for c in table.columns]
     assert sorted(rows_of_spark(out.select(cols)), key=str) == sorted(rows_of_spark(table), key=str)
     files = out.select(F.input_file_name().alias("f"), "category", "product_id")
