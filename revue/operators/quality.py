@@ -21,18 +21,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-RESULT_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("column_name", T.StringType()),
-    T.StructField("check_name", T.StringType()),
-    T.StructField("failures", T.LongType()),
-    T.StructField("status", T.StringType()),
-])
-
 
 @dataclass(frozen=True)
 class Check:
@@ -63,20 +53,18 @@ def accepted_values_failures(df: DataFrame, spec: Mapping[str, Sequence[Any]]) -
     """``(column_name, failures)``: distinct non-null values outside each list.
 
     Every row contributes only its offending values, so the shuffle carries
-    nothing but outliers.
+    nothing but outliers; one final aggregate gives every column its count,
+    zero included.
     """
-    spark = df.sparkSession
     pairs = F.array(*[
         F.struct(F.lit(c).alias("column_name"),
                  F.when(~F.col(c).isin(list(values)), F.col(c).cast("string")).alias("value"))
         for c, values in spec.items()
     ])
     bad = (df.select(F.explode(F.filter(pairs, lambda p: p["value"].isNotNull())).alias("p"))
-             .select("p.column_name", "p.value").distinct()
-             .groupBy("column_name").agg(F.count(F.lit(1)).alias("failures")))
-    names = spark.createDataFrame([(c,) for c in spec], "column_name string")
-    return (names.join(bad, "column_name", "left")
-                 .select("column_name", F.coalesce("failures", F.lit(0)).cast("long").alias("failures")))
+             .select("p.column_name", "p.value").distinct())
+    counts = bad.agg(*[F.count_if(F.col("column_name") == c).alias(c) for c in spec])
+    return counts.unpivot([], list(spec), "column_name", "failures")
 
 
 def relationships_failures(child: DataFrame, column: str, parent: DataFrame,
@@ -89,30 +77,32 @@ def relationships_failures(child: DataFrame, column: str, parent: DataFrame,
         F.lit(column).alias("column_name"), "failures")
 
 
-def _status(failures: Column, severity: Column) -> Column:
-    return (F.when(failures == 0, F.lit("pass"))
-             .when(severity == "warn", F.lit("warn"))
-             .otherwise(F.lit("fail")))
+def _labelled(part: DataFrame, table: str, kind: str, checks: Sequence[Check]) -> DataFrame:
+    """Add table and check names and the status (``warn`` for warn-level checks)."""
+    warned = [c.column for c in checks if c.severity == "warn"]
+    status = (F.when(F.col("failures") == 0, F.lit("pass"))
+               .when(F.col("column_name").isin(warned), F.lit("warn"))
+               .otherwise(F.lit("fail")))
+    return part.select(F.lit(table).alias("table_name"), "column_name",
+                       F.lit(kind).alias("check_name"),
+                       F.col("failures").cast("long").alias("failures"), status.alias("status"))
 
 
-def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame],
-               checks: Iterable[Check]) -> DataFrame:
+def run_checks(tables: Mapping[str, DataFrame], checks: Iterable[Check]) -> DataFrame:
     """Evaluate ``checks`` against ``tables`` (name -> DataFrame)."""
     checks = list(checks)
     parts: list[DataFrame] = []
     for table in dict.fromkeys(c.table for c in checks):
         df = tables[table]
         mine = [c for c in checks if c.table == table]
-        nn = [c.column for c in mine if c.kind == "not_null"]
+        nn = [c for c in mine if c.kind == "not_null"]
         if nn:
-            parts.append(not_null_failures(df, nn).select(
-                F.lit(table).alias("table_name"), "column_name",
-                F.lit("not_null").alias("check_name"), "failures"))
-        av = {c.column: c.values for c in mine if c.kind == "accepted_values"}
+            parts.append(_labelled(not_null_failures(df, [c.column for c in nn]), table,
+                                   "not_null", nn))
+        av = [c for c in mine if c.kind == "accepted_values"]
         if av:
-            parts.append(accepted_values_failures(df, av).select(
-                F.lit(table).alias("table_name"), "column_name",
-                F.lit("accepted_values").alias("check_name"), "failures"))
+            parts.append(_labelled(accepted_values_failures(df, {c.column: c.values for c in av}),
+                                   table, "accepted_values", av))
         for c in mine:
             if c.kind == "unique":
                 part = unique_failures(df, c.column)
@@ -120,19 +110,11 @@ def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame],
                 part = relationships_failures(df, c.column, tables[c.parent], c.parent_column)
             else:
                 continue
-            parts.append(part.select(F.lit(table).alias("table_name"), "column_name",
-                                     F.lit(c.kind).alias("check_name"), "failures"))
+            parts.append(_labelled(part, table, c.kind, [c]))
     results = parts[0]
     for p in parts[1:]:
         results = results.unionByName(p)
-    severities = spark.createDataFrame(
-        [(c.table, c.column, c.kind, c.severity) for c in checks],
-        "table_name string, column_name string, check_name string, severity string")
-    out = results.join(severities, ["table_name", "column_name", "check_name"], "inner")
-    return out.select(
-        "table_name", "column_name", "check_name",
-        F.col("failures").cast("long").alias("failures"),
-        _status(F.col("failures"), F.col("severity")).alias("status"))
+    return results
 
 
 def expectation_counts(df: DataFrame, expectations: Mapping[str, Column]) -> DataFrame:

@@ -6,7 +6,7 @@ Bronze) and 30 on the Gold fact and dimensions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from revue.config import CATEGORIES, EVENT_TYPES, RATINGS, SENTIMENTS
 from revue.operators.quality import Check, run_checks
@@ -51,13 +51,13 @@ GOLD_CHECKS = (
 )
 
 
-def silver_checks(spark: SparkSession, enriched: DataFrame, bronze: DataFrame) -> DataFrame:
-    return run_checks(spark, {ENRICHED: enriched, BRONZE: bronze}, SILVER_CHECKS)
+def silver_checks(enriched: DataFrame, bronze: DataFrame) -> DataFrame:
+    return run_checks({ENRICHED: enriched, BRONZE: bronze}, SILVER_CHECKS)
 
 
-def gold_checks(spark: SparkSession, fact: DataFrame, dim_date: DataFrame,
+def gold_checks(fact: DataFrame, dim_date: DataFrame,
                 dim_product: DataFrame, dim_user: DataFrame, dim_category: DataFrame) -> DataFrame:
-    return run_checks(spark, {"fact_reviews": fact, "dim_date": dim_date,
+    return run_checks({"fact_reviews": fact, "dim_date": dim_date,
                               "dim_product": dim_product, "dim_user": dim_user,
                               "dim_category": dim_category}, GOLD_CHECKS)
 

@@ -71,11 +71,11 @@ class Layers:
 
     @cached_property
     def silver_checks(self) -> DataFrame:
-        return checks.silver_checks(self.spark, self.silver_enriched, self.bronze)
+        return checks.silver_checks(self.silver_enriched, self.bronze)
 
     @cached_property
     def gold_checks(self) -> DataFrame:
-        return checks.gold_checks(self.spark, self.fact, self.dim_date, self.dim_product,
+        return checks.gold_checks(self.fact, self.dim_date, self.dim_product,
                                   self.dim_user, self.dim_category)
 
     @cached_property
