@@ -15,7 +15,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from revue import config
-from revue.plans import audits, bronze, reports, silver
+from revue.plans import audits, bronze, checks, reports, silver
 from revue.plans.pipeline import Layers, build_tables
 from revue.plans.upsert import upsert_by_file
 from revue.operators.joins import star_join as attach_dimensions
@@ -146,6 +146,15 @@ def silver_enriched_upsert(spark, folder):
     return upsert_by_file(spark, events, f"{config.new_run_dir(spark, 'silver_upsert')}")
 
 
+@_job
+def silver_clean_checks(spark, folder):
+    """The applicable Silver checks, run on the written ``reviews_clean``."""
+    lay = layers(spark, folder)
+    clean = overwrite_table(lay.silver_clean, config.SILVER_CLEAN_TABLE,
+                            _warehouse(spark, "silver_clean_checks"), ["category"])
+    return checks.silver_clean_checks(clean)
+
+
 @_job
 def silver_checks(spark, folder):
     """The 25 Silver checks, run on the written ``reviews_enriched``."""
@@ -282,6 +291,11 @@ def executive_kpis(spark, folder):
     return reports.executive_kpis(layers(spark, folder).fact)
 
 
+@_job
+def daily_review_volume(spark, folder):
+    return reports.daily_review_volume(layers(spark, folder).fact)
+
+
 @_job
 def sliced_report(spark, folder):
     return reports.sliced_report(layers(spark, folder).fact)

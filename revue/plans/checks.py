@@ -1,7 +1,8 @@
 """The declared data checks of the Silver and Gold layers.
 
 25 checks on ``reviews_enriched`` (one of them a warn-level relationship to
-Bronze) and 30 on the Gold fact and dimensions.
+Bronze) and 30 on the Gold fact and dimensions, plus the applicable Silver
+checks run on ``reviews_clean``, the table Gold is built from.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from revue.plans.bronze import BRONZE_ROWS_SQL
 from revue.plans.gold import (DIM_CATEGORY_SQL, DIM_DATE_SQL, DIM_PRODUCT_SQL, DIM_USER_SQL,
                               FACT_REVIEWS_SQL)
 from revue.plans.reports import LAYER_COUNTS_SQL
-from revue.plans.silver import silver_enriched_sql
-from revue.schemas import SILVER_ENRICHED_COLUMNS
+from revue.plans.silver import SILVER_CLEAN_SQL, silver_enriched_sql
+from revue.schemas import SILVER_CLEAN_COLUMNS, SILVER_ENRICHED_COLUMNS
 
 ENRICHED = "reviews_enriched"
 BRONZE = "reviews_raw"
@@ -51,6 +52,23 @@ GOLD_CHECKS = (
 )
 
 
+CLEAN = "reviews_clean"
+
+# The Silver checks that apply to reviews_clean, the table Gold is built from:
+# no column may be null, and the enumerated columns hold accepted values.
+CLEAN_CHECKS = (
+    [Check(CLEAN, c, "not_null") for c in SILVER_CLEAN_COLUMNS]
+    + [Check(CLEAN, "rating", "accepted_values", RATINGS),
+       Check(CLEAN, "sentiment", "accepted_values", SENTIMENTS),
+       Check(CLEAN, "category", "accepted_values", CATEGORIES),
+       Check(CLEAN, "event_type", "accepted_values", EVENT_TYPES)]
+)
+
+
+def silver_clean_checks(clean: DataFrame) -> DataFrame:
+    return run_checks({CLEAN: clean}, CLEAN_CHECKS)
+
+
 def silver_checks(enriched: DataFrame, bronze: DataFrame) -> DataFrame:
     return run_checks({ENRICHED: enriched, BRONZE: bronze}, SILVER_CHECKS)
 
@@ -97,6 +115,8 @@ def _suite_sql(checks, tables: dict[str, str]) -> str:
 SILVER_CHECKS_SQL = _suite_sql(SILVER_CHECKS, {
     ENRICHED: silver_enriched_sql("1970-01-01 00:00:00"), BRONZE: BRONZE_ROWS_SQL})
 
+SILVER_CLEAN_CHECKS_SQL = _suite_sql(CLEAN_CHECKS, {CLEAN: SILVER_CLEAN_SQL})
+
 GOLD_CHECKS_SQL = _suite_sql(GOLD_CHECKS, {
     "fact_reviews": FACT_REVIEWS_SQL, "dim_date": DIM_DATE_SQL, "dim_product": DIM_PRODUCT_SQL,
     "dim_user": DIM_USER_SQL, "dim_category": DIM_CATEGORY_SQL})

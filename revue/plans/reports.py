@@ -183,6 +183,18 @@ def layer_counts(bronze: DataFrame, clean: DataFrame, fact: DataFrame) -> DataFr
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def daily_review_volume(fact: DataFrame) -> DataFrame:
+    """Reviews per UTC day and category, with each category's running total.
+
+    The window runs over the per-day counts (one row per day and category),
+    never over review rows.
+    """
+    daily = fact.groupBy(F.to_date("event_datetime").alias("date"), "category").agg(_count())
+    w = (Window.partitionBy("category").orderBy("date")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return daily.withColumn("running_reviews", F.sum("reviews").over(w))
+
+
 def layer_counts_one_pass(bronze: DataFrame, clean: DataFrame) -> DataFrame:
     """Layer counts with Silver and the fact counted in one pass over Silver.
 
@@ -306,3 +318,13 @@ SELECT 'bronze' AS layer, count(*) AS rows FROM review_events
 UNION ALL SELECT 'silver', count(*) FROM ({SILVER_CLEAN_SQL})
 UNION ALL SELECT 'gold', count(*) FROM {_FACT}
 """
+
+DAILY_REVIEW_VOLUME_SQL = f"""
+WITH d AS (SELECT CAST(event_datetime AS DATE) AS date, category, count(*) AS reviews
+           FROM {_FACT} GROUP BY 1, 2)
+SELECT date, category, reviews,
+       CAST(sum(reviews) OVER (PARTITION BY category ORDER BY date
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)
+         AS running_reviews
+FROM d
+"""
