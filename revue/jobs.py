@@ -296,6 +296,11 @@ def daily_review_volume(spark, folder):
     return reports.daily_review_volume(layers(spark, folder).fact)
 
 
+@_job
+def product_rating_trend(spark, folder):
+    return reports.product_rating_trend(layers(spark, folder).fact)
+
+
 @_job
 def sliced_report(spark, folder):
     return reports.sliced_report(layers(spark, folder).fact)

@@ -195,6 +195,23 @@ def daily_review_volume(fact: DataFrame) -> DataFrame:
     return daily.withColumn("running_reviews", F.sum("reviews").over(w))
 
 
+def product_rating_trend(fact: DataFrame) -> DataFrame:
+    """Per product and month: reviews, average rating and its change from the
+    product's previous month with reviews.
+
+    Months are aggregated first (map-side partial sums, so a hot product is
+    no costlier), and the ``lag`` window then runs over one row per month.
+    """
+    monthly = fact.groupBy("product_id", F.date_format("event_datetime", "yyyy-MM").alias("month")).agg(
+        _count(), F.sum(F.col("rating").cast(RATING_DECIMAL)).alias("_rating_sum"))
+    monthly = monthly.withColumn("avg_rating", rounded_ratio("_rating_sum", "reviews")).drop("_rating_sum")
+    w = Window.partitionBy("product_id").orderBy("month")
+    prev = F.lag("avg_rating").over(w)
+    return monthly.select("product_id", "month", "reviews", "avg_rating",
+                          prev.alias("prev_avg_rating"),
+                          F.round(F.col("avg_rating") - prev, 2).alias("rating_change"))
+
+
 def layer_counts_one_pass(bronze: DataFrame, clean: DataFrame) -> DataFrame:
     """Layer counts with Silver and the fact counted in one pass over Silver.
 
@@ -328,3 +345,14 @@ SELECT date, category, reviews,
          AS running_reviews
 FROM d
 """
+
+PRODUCT_RATING_TREND_SQL = f"""
+WITH m AS (SELECT product_id, strftime(event_datetime, '%Y-%m') AS month, count(*) AS reviews,
+                  {round_half_up('sum(CAST(rating AS DOUBLE))', 'count(*)')} AS avg_rating
+           FROM {_FACT} GROUP BY 1, 2)
+SELECT product_id, month, reviews, avg_rating,
+       lag(avg_rating) OVER (PARTITION BY product_id ORDER BY month) AS prev_avg_rating,
+       round(avg_rating - lag(avg_rating) OVER (PARTITION BY product_id ORDER BY month), 2)
+         AS rating_change
+FROM m
+"""
