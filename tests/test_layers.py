@@ -134,3 +134,16 @@ def test_upsert_equals_a_rebuild_and_remerge_changes_nothing(spark):
     again_state, again_stats = merge_batch(state, stats, batch.where(F.col("_batch") == last))
     assert sorted(rows_of_spark(again_state), key=str) == sorted(rows_of_spark(state), key=str)
     assert sorted(rows_of_spark(again_stats), key=str) == sorted(rows_of_spark(stats), key=str)
+
+
+def test_orphan_audit_finds_fact_keys_missing_from_dimensions(spark):
+    rows = [dict(user_id="U1", product_id="P1", rating=5.0, timestamp=1_600_000_000_000,
+                 category="Electronics", file_name="f"),
+            dict(user_id="U2", product_id="P2", rating=4.0, timestamp=1_700_000_000_000,
+                 category=None, file_name="f")]
+    lay = Layers.from_review_events(spark, landed(spark, rows))
+    first = lay.silver_clean.where(F.col("user_id") == "U1")
+    got = {r["dimension"]: r["orphan_rows"] for r in jobs.audits.fact_dimension_orphans(
+        lay.fact, gold.dim_date(first), gold.dim_product(first), gold.dim_user(first),
+        gold.dim_category(first)).collect()}
+    assert got == {"dim_date": 1, "dim_product": 1, "dim_user": 1, "dim_category": 0}
