@@ -34,6 +34,21 @@ class Layers:
     def from_review_events(cls, spark: SparkSession, review_events: DataFrame, **kw) -> "Layers":
         return cls(spark, bronze_rows(review_events, now=kw.get("now")), **kw)
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, **kw) -> "Layers":
+        """Layers over the tables a pipeline run wrote, so reports read Gold
+        instead of recomputing Silver."""
+        lay = cls(spark, spark.table(config.BRONZE_TABLE), **kw)
+        return lay.use(
+            silver_clean=spark.table(config.SILVER_CLEAN_TABLE),
+            silver_enriched=spark.table(config.SILVER_ENRICHED_TABLE),
+            fact=spark.table(config.FACT_TABLE),
+            dim_date=spark.table(config.DIM_DATE_TABLE),
+            dim_product=spark.table(config.DIM_PRODUCT_TABLE),
+            dim_user=spark.table(config.DIM_USER_TABLE),
+            dim_category=spark.table(config.DIM_CATEGORY_TABLE),
+        )
+
     def use(self, **built: DataFrame) -> "Layers":
         """Replace layers by already-built (for example written) ones.
 
