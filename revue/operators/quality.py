@@ -69,8 +69,13 @@ def accepted_values_failures(df: DataFrame, spec: Mapping[str, Sequence[Any]]) -
 
 def relationships_failures(child: DataFrame, column: str, parent: DataFrame,
                            parent_column: str) -> DataFrame:
-    """``(column_name, failures)``: non-null child rows whose value the parent lacks."""
-    keys = parent.select(F.col(parent_column).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
+    """``(column_name, failures)``: non-null child rows whose value the parent lacks.
+
+    Parent keys are deduplicated first (map-side), so a value repeated across
+    many parent rows cannot become a hot partition of the anti join.
+    """
+    keys = (parent.select(F.col(parent_column).alias("_parent_key"))
+                  .where(F.col("_parent_key").isNotNull()).distinct())
     orphans = (child.select(column).where(F.col(column).isNotNull())
                     .join(keys, F.col(column) == F.col("_parent_key"), "left_anti"))
     return orphans.agg(F.count(F.lit(1)).alias("failures")).select(
