@@ -301,6 +301,11 @@ def product_rating_trend(spark, folder):
     return reports.product_rating_trend(layers(spark, folder).fact)
 
 
+@_job
+def reviewer_cohorts(spark, folder):
+    return reports.reviewer_cohorts(layers(spark, folder).fact)
+
+
 @_job
 def sliced_report(spark, folder):
     return reports.sliced_report(layers(spark, folder).fact)

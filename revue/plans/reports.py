@@ -212,6 +212,32 @@ def product_rating_trend(fact: DataFrame) -> DataFrame:
                           F.round(F.col("avg_rating") - prev, 2).alias("rating_change"))
 
 
+def reviewer_cohorts(fact: DataFrame) -> DataFrame:
+    """Reviewers grouped by the month of their first review: for every month
+    with activity, how many of the cohort reviewed in it, and the cohort's size.
+
+    Built from distinct (user, month) pairs and one join on the user, so a
+    prolific reviewer adds one row per active month, not one per review.
+    """
+    active = (fact.where(F.col("event_datetime").isNotNull())
+                  .select("user_id", F.date_format("event_datetime", "yyyy-MM").alias("activity_month"))
+                  .distinct())
+    first = active.groupBy("user_id").agg(F.min("activity_month").alias("cohort_month"))
+    tagged = active.join(first, "user_id")
+    counts = tagged.groupBy("cohort_month", "activity_month").agg(F.count(_one()).alias("users"))
+    sizes = first.groupBy("cohort_month").agg(F.count(_one()).alias("cohort_users"))
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month", "activity_month",
+        (_month_index("activity_month") - _month_index("cohort_month")).cast("int").alias("months_since"),
+        "users", "cohort_users")
+
+
+def _month_index(month: str):
+    """Months since year 0 of a ``yyyy-MM`` string."""
+    m = F.col(month)
+    return F.substring(m, 1, 4).cast("int") * 12 + F.substring(m, 6, 2).cast("int")
+
+
 def layer_counts_one_pass(bronze: DataFrame, clean: DataFrame) -> DataFrame:
     """Layer counts with Silver and the fact counted in one pass over Silver.
 
@@ -356,3 +382,18 @@ SELECT product_id, month, reviews, avg_rating,
          AS rating_change
 FROM m
 """
+
+REVIEWER_COHORTS_SQL = f"""
+WITH active AS (SELECT DISTINCT user_id, strftime(event_datetime, '%Y-%m') AS activity_month
+                FROM {_FACT} WHERE event_datetime IS NOT NULL),
+first AS (SELECT user_id, min(activity_month) AS cohort_month FROM active GROUP BY user_id),
+counts AS (SELECT f.cohort_month, a.activity_month, count(*) AS users
+           FROM active a JOIN first f USING (user_id) GROUP BY 1, 2),
+sizes AS (SELECT cohort_month, count(*) AS cohort_users FROM first GROUP BY 1)
+SELECT c.cohort_month, c.activity_month,
+       CAST((CAST(substr(c.activity_month, 1, 4) AS INTEGER) * 12 + CAST(substr(c.activity_month, 6, 2) AS INTEGER))
+          - (CAST(substr(c.cohort_month, 1, 4) AS INTEGER) * 12 + CAST(substr(c.cohort_month, 6, 2) AS INTEGER))
+          AS INTEGER) AS months_since,
+       c.users, s.cohort_users
+FROM counts c JOIN sizes s USING (cohort_month)
+"""
