@@ -306,6 +306,11 @@ def reviewer_cohorts(spark, folder):
     return reports.reviewer_cohorts(layers(spark, folder).fact)
 
 
+@_job
+def verified_rating_gap(spark, folder):
+    return reports.verified_rating_gap(layers(spark, folder).fact)
+
+
 @_job
 def sliced_report(spark, folder):
     return reports.sliced_report(layers(spark, folder).fact)

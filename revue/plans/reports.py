@@ -238,6 +238,24 @@ def _month_index(month: str):
     return F.substring(m, 1, 4).cast("int") * 12 + F.substring(m, 6, 2).cast("int")
 
 
+def verified_rating_gap(fact: DataFrame) -> DataFrame:
+    """Per year and category: reviews and average rating of verified and of other
+    reviews (null flag counts as not verified), and the difference."""
+    verified = F.coalesce(F.col("verified_purchase_flag") == 1, F.lit(False))
+    rating = F.col("rating").cast(RATING_DECIMAL)
+    g = fact.groupBy("year", "category").agg(
+        F.count_if(verified).alias("verified_reviews"),
+        F.sum(F.when(verified, rating)).alias("_v_sum"),
+        F.count_if(~verified).alias("other_reviews"),
+        F.sum(F.when(~verified, rating)).alias("_o_sum"),
+    )
+    v = rounded_ratio("_v_sum", "verified_reviews")
+    o = rounded_ratio("_o_sum", "other_reviews")
+    return g.select("year", "category", "verified_reviews", v.alias("verified_avg_rating"),
+                    "other_reviews", o.alias("other_avg_rating"),
+                    F.round(v - o, 2).alias("rating_gap"))
+
+
 def layer_counts_one_pass(bronze: DataFrame, clean: DataFrame) -> DataFrame:
     """Layer counts with Silver and the fact counted in one pass over Silver.
 
@@ -397,3 +415,18 @@ SELECT c.cohort_month, c.activity_month,
        c.users, s.cohort_users
 FROM counts c JOIN sizes s USING (cohort_month)
 """
+
+VERIFIED_RATING_GAP_SQL = f"""
+WITH g AS (
+  SELECT year, category,
+         count(*) FILTER (WHERE verified_purchase_flag = 1) AS verified_reviews,
+         sum(CAST(rating AS DOUBLE)) FILTER (WHERE verified_purchase_flag = 1) AS v_sum,
+         count(*) FILTER (WHERE verified_purchase_flag IS DISTINCT FROM 1) AS other_reviews,
+         sum(CAST(rating AS DOUBLE)) FILTER (WHERE verified_purchase_flag IS DISTINCT FROM 1) AS o_sum
+  FROM {_FACT} GROUP BY year, category)
+SELECT year, category, verified_reviews, {round_half_up('v_sum', 'verified_reviews')} AS verified_avg_rating,
+       other_reviews, {round_half_up('o_sum', 'other_reviews')} AS other_avg_rating,
+       round({round_half_up('v_sum', 'verified_reviews')} - {round_half_up('o_sum', 'other_reviews')}, 2)
+         AS rating_gap
+FROM g
+"""
