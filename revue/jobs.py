@@ -311,6 +311,11 @@ def verified_rating_gap(spark, folder):
     return reports.verified_rating_gap(layers(spark, folder).fact)
 
 
+@_job
+def helpful_vote_leaders(spark, folder):
+    return reports.helpful_vote_leaders(layers(spark, folder).fact)
+
+
 @_job
 def sliced_report(spark, folder):
     return reports.sliced_report(layers(spark, folder).fact)

@@ -256,6 +256,23 @@ def verified_rating_gap(fact: DataFrame) -> DataFrame:
                     F.round(v - o, 2).alias("rating_gap"))
 
 
+def helpful_vote_leaders(fact: DataFrame, k: int = 10) -> DataFrame:
+    """Per category (null a group): the ``k`` reviewers whose reviews gathered the
+    most helpful votes, ties by user id.
+
+    Votes are summed per (category, user) with map-side partial sums; the
+    ``row_number() <= k`` filter is applied before and after the shuffle, so
+    no task holds more than ``k`` rows of a category from each input split.
+    """
+    per_user = fact.groupBy("category", "user_id").agg(
+        F.sum("helpful_vote").alias("helpful_votes"), _count())
+    per_user = per_user.withColumn("helpful_votes", F.coalesce("helpful_votes", F.lit(0)).cast("long"))
+    w = Window.partitionBy("category").orderBy(F.col("helpful_votes").desc(), F.col("user_id").asc())
+    ranked = per_user.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select("category", F.col("rank").cast("int").alias("rank"), "user_id",
+                         "helpful_votes", "reviews")
+
+
 def layer_counts_one_pass(bronze: DataFrame, clean: DataFrame) -> DataFrame:
     """Layer counts with Silver and the fact counted in one pass over Silver.
 
@@ -430,3 +447,12 @@ SELECT year, category, verified_reviews, {round_half_up('v_sum', 'verified_revie
          AS rating_gap
 FROM g
 """
+
+HELPFUL_VOTE_LEADERS_SQL = f"""
+WITH u AS (SELECT category, user_id, CAST(coalesce(sum(helpful_vote), 0) AS BIGINT) AS helpful_votes,
+                  count(*) AS reviews
+           FROM {_FACT} GROUP BY category, user_id),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY category ORDER BY helpful_votes DESC, user_id ASC)
+                     AS INTEGER) AS rank FROM u)
+SELECT category, rank, user_id, helpful_votes, reviews FROM r WHERE rank <= 10
+"""
