@@ -219,6 +219,11 @@ def fact_dimension_orphans(spark, folder):
                                          lay.dim_category)
 
 
+@_job
+def review_burst_users(spark, folder):
+    return audits.review_burst_users(layers(spark, folder).fact)
+
+
 @_job
 def fact_key_collisions(spark, folder):
     return audits.fact_key_collisions(layers(spark, folder).fact)

@@ -147,3 +147,16 @@ def test_orphan_audit_finds_fact_keys_missing_from_dimensions(spark):
         lay.fact, gold.dim_date(first), gold.dim_product(first), gold.dim_user(first),
         gold.dim_category(first)).collect()}
     assert got == {"dim_date": 1, "dim_product": 1, "dim_user": 1, "dim_category": 0}
+
+
+def test_burst_audit_flags_many_reviews_in_one_hour(spark):
+    # Made-up reviewer activity: six reviews inside one hour, and a steady reviewer.
+    base = 1_700_000_000_000
+    rows = [dict(user_id="SPAM", product_id=f"P{i}", rating=5.0, timestamp=base + i * 60_000,
+                 file_name="f") for i in range(6)]
+    rows += [dict(user_id="CALM", product_id=f"P{i}", rating=4.0, timestamp=base + i * 7_200_000,
+                  file_name="f") for i in range(6)]
+    lay = Layers.from_review_events(spark, landed(spark, rows))
+    got = [(r["user_id"], r["reviews"], r["products"])
+           for r in jobs.audits.review_burst_users(lay.fact).collect()]
+    assert got == [("SPAM", 6, 6)]
