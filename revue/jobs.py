@@ -96,6 +96,12 @@ def dedup_deliveries(spark, folder):
     return audits.dedup_deliveries(read_table(spark, folder, "review_events"))
 
 
+@_job
+def bronze_growth_by_file(spark, folder):
+    """Rows and rule-rejected rows per landed file, with consumer files' landing time."""
+    return audits.rows_by_file(read_table(spark, folder, "review_events"))
+
+
 @_job
 def publish_review_messages(spark, folder):
     """The keyed messages the producer publishes for streamed review rows."""

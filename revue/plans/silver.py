@@ -67,16 +67,21 @@ def retention(bronze: DataFrame, clean: DataFrame) -> DataFrame:
     )
 
 
+def rejection_rule() -> Column:
+    """The first validity rule a Bronze row fails, in Silver's order; null if none."""
+    r = F.col("rating")
+    return (F.when(F.col("user_id").isNull(), "null_user")
+             .when(r.isNull(), "null_rating")
+             .when((r < RATING_MIN) | (r > RATING_MAX) | F.isnan(r), "rating_out_of_range")
+             .when(F.col("product_id").isNull(), "null_product"))
+
+
 def rejection_reasons(bronze: DataFrame) -> DataFrame:
     """Count rejected Bronze rows by the first rule they fail; duplicates last.
 
     The sum equals the rows Silver removes.
     """
-    r = F.col("rating")
-    reason = (F.when(F.col("user_id").isNull(), "null_user")
-               .when(r.isNull(), "null_rating")
-               .when((r < RATING_MIN) | (r > RATING_MAX) | F.isnan(r), "rating_out_of_range")
-               .when(F.col("product_id").isNull(), "null_product"))
+    reason = rejection_rule()
     tagged = bronze.select(*DEDUP_KEYS, reason.alias("reason"))
     failed = tagged.where(F.col("reason").isNotNull()).groupBy("reason").agg(
         F.count(F.lit(1)).alias("rows"))
