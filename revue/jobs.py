@@ -327,6 +327,11 @@ def helpful_vote_leaders(spark, folder):
     return reports.helpful_vote_leaders(layers(spark, folder).fact)
 
 
+@_job
+def category_share_shift(spark, folder):
+    return reports.category_share_shift(layers(spark, folder).fact)
+
+
 @_job
 def sliced_report(spark, folder):
     return reports.sliced_report(layers(spark, folder).fact)

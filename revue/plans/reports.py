@@ -273,6 +273,22 @@ def helpful_vote_leaders(fact: DataFrame, k: int = 10) -> DataFrame:
                          "helpful_votes", "reviews")
 
 
+def category_share_shift(fact: DataFrame) -> DataFrame:
+    """Per month and category (null a group): reviews, the category's share of the
+    month's reviews, and the change in share from the category's previous month.
+
+    Monthly totals are joined back to the monthly counts, and the ``lag`` runs
+    over one row per month and category.
+    """
+    month = F.date_format("event_datetime", "yyyy-MM").alias("month")
+    counts = fact.where(F.col("event_datetime").isNotNull()).groupBy(month, "category").agg(_count())
+    totals = counts.groupBy("month").agg(F.sum("reviews").alias("_total"))
+    shares = counts.join(totals, "month").withColumn(
+        "pct", rounded_ratio(F.col("reviews") * 100, "_total")).drop("_total")
+    w = Window.partitionBy("category").orderBy("month")
+    return shares.withColumn("pct_change", F.round(F.col("pct") - F.lag("pct").over(w), 2))
+
+
 def layer_counts_one_pass(bronze: DataFrame, clean: DataFrame) -> DataFrame:
     """Layer counts with Silver and the fact counted in one pass over Silver.
 
@@ -456,3 +472,13 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY category ORDER BY helpful_v
                      AS INTEGER) AS rank FROM u)
 SELECT category, rank, user_id, helpful_votes, reviews FROM r WHERE rank <= 10
 """
+
+CATEGORY_SHARE_SHIFT_SQL = f"""
+WITH c AS (SELECT strftime(event_datetime, '%Y-%m') AS month, category, count(*) AS reviews
+           FROM {_FACT} WHERE event_datetime IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT month, category, reviews,
+             {round_half_up('100 * reviews', 'sum(reviews) OVER (PARTITION BY month)')} AS pct FROM c)
+SELECT month, category, reviews, pct,
+       round(pct - lag(pct) OVER (PARTITION BY category ORDER BY month), 2) AS pct_change
+FROM s
+"""
