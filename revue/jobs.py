@@ -230,6 +230,11 @@ def review_burst_users(spark, folder):
     return audits.review_burst_users(layers(spark, folder).fact)
 
 
+@_job
+def repeat_product_reviews(spark, folder):
+    return audits.repeat_product_reviews(layers(spark, folder).silver_enriched)
+
+
 @_job
 def fact_key_collisions(spark, folder):
     return audits.fact_key_collisions(layers(spark, folder).fact)
