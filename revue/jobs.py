@@ -337,6 +337,11 @@ def category_share_shift(spark, folder):
     return reports.category_share_shift(layers(spark, folder).fact)
 
 
+@_job
+def price_band_ratings(spark, folder):
+    return reports.price_band_ratings(layers(spark, folder).fact, read_table(spark, folder, "products"))
+
+
 @_job
 def sliced_report(spark, folder):
     return reports.sliced_report(layers(spark, folder).fact)

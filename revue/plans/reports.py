@@ -289,6 +289,36 @@ def category_share_shift(fact: DataFrame) -> DataFrame:
     return shares.withColumn("pct_change", F.round(F.col("pct") - F.lag("pct").over(w), 2))
 
 
+# Upper bounds (exclusive) of the catalog price bands, in list-price units.
+PRICE_BANDS = (10.0, 25.0, 50.0, 100.0, 250.0)
+
+
+def price_band(price):
+    """Band label of a list price: 'unpriced' for null or zero, else e.g. '10-25' or '250+'."""
+    p = F.col(price) if isinstance(price, str) else price
+    label = F.lit(f"{PRICE_BANDS[-1]:g}+")
+    for lo, hi in reversed(list(zip((0.0,) + PRICE_BANDS[:-1], PRICE_BANDS))):
+        label = F.when(p < hi, F.lit(f"{lo:g}-{hi:g}")).otherwise(label)
+    return F.when(p.isNull() | (p <= 0), F.lit("unpriced")).otherwise(label)
+
+
+def price_band_ratings(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Reviews, reviewed products and average rating per catalog price band;
+    products missing from the catalog form the band 'unlisted'.
+
+    The catalog holds one row per product id, so the join keeps the fact's
+    row count; adaptive execution broadcasts it when it is small.
+    """
+    catalog = products.select("product_id", "price", F.lit(True).alias("_listed"))
+    rows = fact.select("product_id", "rating").join(catalog, "product_id", "left")
+    band = F.when(F.col("_listed").isNull(), F.lit("unlisted")).otherwise(price_band("price"))
+    g = rows.groupBy(band.alias("price_band")).agg(
+        _count(), F.count_distinct("product_id").alias("products"),
+        F.sum(F.col("rating").cast(RATING_DECIMAL)).alias("_rating_sum"))
+    return g.select("price_band", "products", "reviews",
+                    rounded_ratio("_rating_sum", "reviews").alias("avg_rating"))
+
+
 def layer_counts_one_pass(bronze: DataFrame, clean: DataFrame) -> DataFrame:
     """Layer counts with Silver and the fact counted in one pass over Silver.
 
@@ -482,3 +512,17 @@ SELECT month, category, reviews, pct,
        round(pct - lag(pct) OVER (PARTITION BY category ORDER BY month), 2) AS pct_change
 FROM s
 """
+
+PRICE_BAND_RATINGS_SQL = f"""
+WITH r AS (
+  SELECT f.product_id, f.rating,
+         CASE WHEN p.product_id IS NULL THEN 'unlisted'
+              WHEN p.price IS NULL OR p.price <= 0 THEN 'unpriced'
+              WHEN p.price < 10 THEN '0-10' WHEN p.price < 25 THEN '10-25'
+              WHEN p.price < 50 THEN '25-50' WHEN p.price < 100 THEN '50-100'
+              WHEN p.price < 250 THEN '100-250' ELSE '250+' END AS price_band
+  FROM {_FACT} f LEFT JOIN products p ON f.product_id = p.product_id)
+SELECT price_band, count(DISTINCT product_id) AS products, count(*) AS reviews,
+       {round_half_up('sum(CAST(rating AS DOUBLE))', 'count(*)')} AS avg_rating
+FROM r GROUP BY price_band
+"""
