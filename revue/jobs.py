@@ -342,6 +342,11 @@ def price_band_ratings(spark, folder):
     return reports.price_band_ratings(layers(spark, folder).fact, read_table(spark, folder, "products"))
 
 
+@_job
+def store_ratings(spark, folder):
+    return reports.store_ratings(layers(spark, folder).fact, read_table(spark, folder, "products"))
+
+
 @_job
 def sliced_report(spark, folder):
     return reports.sliced_report(layers(spark, folder).fact)

@@ -319,6 +319,18 @@ def price_band_ratings(fact: DataFrame, products: DataFrame) -> DataFrame:
                     rounded_ratio("_rating_sum", "reviews").alias("avg_rating"))
 
 
+def store_ratings(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Per catalog store: reviewed products, reviews and average rating. Products
+    missing from the catalog, or listed without a store, share the null store."""
+    catalog = products.select("product_id", "store")
+    rows = fact.select("product_id", "rating").join(catalog, "product_id", "left")
+    g = rows.groupBy("store").agg(
+        F.count_distinct("product_id").alias("products"), _count(),
+        F.sum(F.col("rating").cast(RATING_DECIMAL)).alias("_rating_sum"))
+    return g.select("store", "products", "reviews",
+                    rounded_ratio("_rating_sum", "reviews").alias("avg_rating"))
+
+
 def layer_counts_one_pass(bronze: DataFrame, clean: DataFrame) -> DataFrame:
     """Layer counts with Silver and the fact counted in one pass over Silver.
 
@@ -526,3 +538,10 @@ SELECT price_band, count(DISTINCT product_id) AS products, count(*) AS reviews,
        {round_half_up('sum(CAST(rating AS DOUBLE))', 'count(*)')} AS avg_rating
 FROM r GROUP BY price_band
 """
+
+STORE_RATINGS_SQL = f"""
+SELECT p.store, count(DISTINCT f.product_id) AS products, count(*) AS reviews,
+       {round_half_up('sum(CAST(f.rating AS DOUBLE))', 'count(*)')} AS avg_rating
+FROM {_FACT} f LEFT JOIN products p ON f.product_id = p.product_id
+GROUP BY p.store
+"""
