@@ -347,6 +347,11 @@ def store_ratings(spark, folder):
     return reports.store_ratings(layers(spark, folder).fact, read_table(spark, folder, "products"))
 
 
+@_job
+def feature_count_ratings(spark, folder):
+    return reports.feature_count_ratings(layers(spark, folder).fact, read_table(spark, folder, "products"))
+
+
 @_job
 def sliced_report(spark, folder):
     return reports.sliced_report(layers(spark, folder).fact)

@@ -331,6 +331,20 @@ def store_ratings(fact: DataFrame, products: DataFrame) -> DataFrame:
                     rounded_ratio("_rating_sum", "reviews").alias("avg_rating"))
 
 
+def feature_count_ratings(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Reviews, reviewed products and average rating by how many feature bullet
+    points the catalog lists for the product (null when unlisted or no list)."""
+    catalog = products.select("product_id", F.size("features").alias("_n"),
+                              F.col("features").isNull().alias("_none"))
+    rows = fact.select("product_id", "rating").join(catalog, "product_id", "left")
+    features = F.when(F.col("_none") == F.lit(False), F.col("_n"))
+    g = rows.groupBy(features.cast("int").alias("features")).agg(
+        F.count_distinct("product_id").alias("products"), _count(),
+        F.sum(F.col("rating").cast(RATING_DECIMAL)).alias("_rating_sum"))
+    return g.select("features", "products", "reviews",
+                    rounded_ratio("_rating_sum", "reviews").alias("avg_rating"))
+
+
 def layer_counts_one_pass(bronze: DataFrame, clean: DataFrame) -> DataFrame:
     """Layer counts with Silver and the fact counted in one pass over Silver.
 
@@ -545,3 +559,11 @@ SELECT p.store, count(DISTINCT f.product_id) AS products, count(*) AS reviews,
 FROM {_FACT} f LEFT JOIN products p ON f.product_id = p.product_id
 GROUP BY p.store
 """
+
+FEATURE_COUNT_RATINGS_SQL = f"""
+SELECT CAST(len(p.features) AS INTEGER) AS features, count(DISTINCT f.product_id) AS products,
+       count(*) AS reviews,
+       {round_half_up('sum(CAST(f.rating AS DOUBLE))', 'count(*)')} AS avg_rating
+FROM {_FACT} f LEFT JOIN products p ON f.product_id = p.product_id
+GROUP BY 1
+"""
