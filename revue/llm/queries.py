@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revue.llm import mixing, quality, secret_scan
+from revue.llm import language, mixing, pseudonyms, quality, secret_scan, simhash
 from revue.llm.text import word_count
 
 
@@ -48,3 +48,22 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return chosen.select("doc_id", "source", "size", "source_size", "target", "copies", "rows",
                          F.explode(F.sequence(F.lit(1), F.col("rows").cast("int")))).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its fingerprint, and how near it is to an edited text's and to the next document's."""
+    return simhash.edit_test(_read(spark, folder, "documents"))
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the predicted language. A quarter of the documents, by a hash of the id, is
+    held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = _read(spark, folder, "documents").select("doc_id", "text", "lang")
+    learned = language.learn(docs.filter(~held_out))
+    return language.predict(docs, learned).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str, key: bytes = b"replace this key") -> DataFrame:
+    """Per document: the text with pseudonyms for personal data, and how many values were replaced."""
+    return pseudonyms.replace_personal_data(_read(spark, folder, "documents"), key)
