@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revue.llm import language, mixing, pseudonyms, quality, secret_scan, simhash
+from revue.llm import language, mixing, near_duplicates, pseudonyms, quality, secret_scan, simhash
 from revue.llm.text import word_count
 
 
@@ -67,3 +67,8 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, folder: str, key: bytes = b"replace this key") -> DataFrame:
     """Per document: the text with pseudonyms for personal data, and how many values were replaced."""
     return pseudonyms.replace_personal_data(_read(spark, folder, "documents"), key)
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the smallest doc_id of its class of near-duplicates."""
+    return near_duplicates.classes(_read(spark, folder, "documents"))
