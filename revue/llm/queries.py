@@ -5,10 +5,23 @@ Each takes ``(spark, folder)`` and applies one operator to the whole table.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revue.llm import language, mixing, near_duplicates, pseudonyms, quality, secret_scan, simhash
+from revue.llm import (
+    language,
+    mixing,
+    near_duplicates,
+    pieces,
+    pseudonyms,
+    quality,
+    secret_scan,
+    simhash,
+    warc,
+)
 from revue.llm.text import word_count
 
 
@@ -72,3 +85,22 @@ def pseudonymised_documents(spark: SparkSession, folder: str, key: bytes = b"rep
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the smallest doc_id of its class of near-duplicates."""
     return near_duplicates.classes(_read(spark, folder, "documents"))
+
+
+def sampled_pieces(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Per document: a sampled segmentation into vocabulary pieces. ``model`` is a SentencePiece
+    model file, by default the one in the folder that TOKENIZER_DIR names."""
+    return pieces.encode(_read(spark, folder, "documents"), vocabulary(model))
+
+
+def vocabulary(model: str | None = None) -> pieces.Vocabulary:
+    return pieces.Vocabulary.load(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: its record after a round trip through WARC archives."""
+    path = f"{spark.conf.get('spark.checkpoint.dir')}/archives-{uuid.uuid4()}"
+    warc.write_archives(_read(spark, folder, "pages"), path)
+    records = warc.read_archives(spark, path, payloads=False)
+    return records.select(F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest",
+                          "record_type", F.col("refers_to").cast("long").alias("refers_to"), "url")
