@@ -15,6 +15,7 @@ from revue.llm import (
     language,
     mixing,
     near_duplicates,
+    page_text,
     pieces,
     pseudonyms,
     quality,
@@ -104,3 +105,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     records = warc.read_archives(spark, path, payloads=False)
     return records.select(F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest",
                           "record_type", F.col("refers_to").cast("long").alias("refers_to"), "url")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: the text of its article and how many characters it has."""
+    texts = page_text.main_text(_read(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
