@@ -48,19 +48,23 @@ def sentiment(rating: Column | str = "rating") -> Column:
             .otherwise(F.lit("negative")))
 
 
+# The first and last millisecond that a date from year 1 to 9999 can hold.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
 def event_time_millis(ms: Column | str = "timestamp") -> Column:
-    """Epoch milliseconds to a timestamp, keeping the milliseconds."""
-    return F.timestamp_millis(as_column(ms))
+    """Epoch milliseconds to a timestamp, keeping the milliseconds; null outside years 1 to 9999."""
+    m = as_column(ms)
+    return F.when(m.between(FIRST_MS, LAST_MS), F.timestamp_millis(m))
 
 
 def event_time_seconds(ms: Column | str = "timestamp") -> Column:
     """Epoch milliseconds to a timestamp truncated toward zero to whole seconds.
 
-    Uses integer division, so no floating-point step can shift the result.
+    Null outside years 1 to 9999.
     """
     m = as_column(ms)
-    whole = (m - (m % 1000)) / 1000
-    return F.timestamp_seconds(whole.cast(T.LongType()))
+    return F.when(m.between(FIRST_MS, LAST_MS), F.timestamp_millis(m - m % 1000))
 
 
 def day_of_week(ts: Column | str) -> Column:

@@ -37,19 +37,15 @@ def bronze_rows(landed: DataFrame, file_name: Column | str = "file_name",
     ).select(*BRONZE_COLUMNS, *extra)
 
 
-# Names of the row expectations of the declarative Bronze load.
-EXPECTATION_NAMES = ("event_id_no_nulo", "rating_valido", "user_id_no_nulo", "product_id_no_nulo")
-
-
 def expectations() -> dict[str, Column]:
     """The declarative load's named row predicates; a row meets one when it is true."""
     rating = F.col("rating")
-    return dict(zip(EXPECTATION_NAMES, (
-        F.col("event_id").isNotNull(),
-        rating.between(RATING_MIN, RATING_MAX) & ~F.isnan(rating),
-        F.col("user_id").isNotNull(),
-        F.col("product_id").isNotNull(),
-    )))
+    return {
+        "event_id_no_nulo": F.col("event_id").isNotNull(),
+        "rating_valido": rating.between(RATING_MIN, RATING_MAX) & ~F.isnan(rating),
+        "user_id_no_nulo": F.col("user_id").isNotNull(),
+        "product_id_no_nulo": F.col("product_id").isNotNull(),
+    }
 
 
 def declarative_bronze_rows(landed: DataFrame, dataset: str = DATASET,

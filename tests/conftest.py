@@ -13,13 +13,12 @@ def data_dir(scale: str = "sf0.01") -> str:
 def spark():
     builder = (SparkSession.builder.master("local[8]")
                .appName("revue-tests")
+               .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC"))
     active = SparkSession.getActiveSession()
     session = builder.getOrCreate() if active is None else active
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -40,7 +40,7 @@ def test_approx_distinct_estimates_large_groups(spark):
     df = spark.range(0, 200_000).select((F.col("id") % 3).alias("year"),
                                         F.lit("c").alias("category"),
                                         F.col("id").cast("string").alias("user_id"))
-    for r in audits.approx_distinct_reviewers(df, exact_below=1000).collect():
+    for r in audits.approx_distinct_reviewers(df).collect():
         true = len(range(r["year"], 200_000, 3))
         assert abs(r["users"] - true) / true <= 0.05
 
