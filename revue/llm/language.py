@@ -85,7 +85,8 @@ def learn(docs: DataFrame) -> dict[str, np.ndarray]:
                 rows = _unit(bundle(some["text"].tolist()))
                 for lang, own in some.groupby("lang").indices.items():
                     total[lang] += rows[own].sum(axis=0)
-        yield pd.DataFrame({"lang": list(total), "total": [v.tolist() for v in total.values()]})
+        if total:
+            yield pd.DataFrame({"lang": list(total), "total": [v.tolist() for v in total.values()]})
 
     rows = docs.filter("lang is not null").select("text", "lang").mapInPandas(sums, "lang string, total array<double>")
     added = rows.select("lang", F.posexplode("total")).groupBy("lang", "pos").agg(F.sum("col").alias("col"))

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revue.llm.text import WHITE, settled, words
+from revue.llm.text import settled, words
 
 SYMBOLS = "[#*$%&|<>]"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -35,7 +35,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
     step = docs.select(F.struct("*").alias("row"), body.alias("body"))
     step = step.select("row", "body", words(F.col("body")).alias("words"))
-    filled = F.filter(F.split("body", "\n"), lambda x: F.btrim(x, F.lit(WHITE)) != "")
+    filled = F.filter(F.split("body", "\n"), lambda x: F.regexp_like(x, F.lit(r"[^\x20\x09-\x0D]")))
     step = step.select(
         "row", "body", F.size("words").alias("n"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
@@ -56,7 +56,8 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     gaps = F.aggregate(
         _neighbours("found"), F.lit(3).cast("long"),
         lambda total, z: total + F.least(F.lit(3).cast("long"), z["b"] - z["a"]))
-    return step.select("row", F.struct(
+    # Settled, or filters on ``m`` would count once for every mention of a measure.
+    return settled(step.select("row", F.struct(
         F.col("n").cast("long").alias("n_words"), "word_chars",
         F.regexp_count("body", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
@@ -64,7 +65,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         F.size("lines").cast("long").alias("n_lines"),
         F.regexp_count("body", F.lit(SYMBOLS + "+")).cast("long").alias("n_symbol_runs"),
         F.regexp_count("body", F.lit("!")).cast("long").alias("n_marks"),
-        F.regexp_count("body", F.lit("[A-Z]")).cast("long").alias("n_upper")).alias("m"))
+        F.regexp_count("body", F.lit("[A-Z]")).cast("long").alias("n_upper")).alias("m")))
 
 
 def _neighbours(name: str) -> Column:

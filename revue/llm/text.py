@@ -10,15 +10,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WHITE = " \t\n\x0b\f\r"
 GAP = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
 def words(text: Column) -> Column:
     """The words of ``text`` in order; an empty array for null and for text without a word."""
-    inner = F.btrim(text, F.lit(WHITE))
-    return F.when(inner != "", F.split(inner, GAP)).otherwise(F.array().cast("array<string>"))
+    return F.coalesce(F.array_remove(F.split(text, GAP), ""), F.array().cast("array<string>"))
 
 
 def word_count(text: Column) -> Column:
