@@ -197,7 +197,7 @@ def template(pages: DataFrame, parsed: DataFrame) -> DataFrame:
 
 def main_text(pages: DataFrame) -> DataFrame:
     """For ``pages`` (page_id, url, html): page_id, url and ``text``, its content blocks joined by
-    line feeds. Null or empty html, and pages without content, have an empty text; pages without a
+    empty lines. Null or empty html, and pages without content, have an empty text; pages without a
     host are judged by themselves.
     """
     host = F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
@@ -207,4 +207,4 @@ def main_text(pages: DataFrame) -> DataFrame:
     content = F.filter("blocks", lambda b: F.col("template").isNull()
                        | ~F.array_contains("template", F.xxhash64(b["slot"], b["text"])))
     return parsed.join(known, F.col("host") == F.col("of"), "left").select(
-        "page_id", "url", F.array_join(F.transform(content, lambda b: b["text"]), "\n").alias("text"))
+        "page_id", "url", F.array_join(F.transform(content, lambda b: b["text"]), "\n\n").alias("text"))
