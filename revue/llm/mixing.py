@@ -2,7 +2,8 @@
 
 Each source's target is a share of all words, bounded by how often its documents may be
 repeated. ``target / source size`` is how many copies every document of the source should
-get on average, a fraction to begin with. Pivotal rounding makes these numbers whole: two
+get on average, a fraction to begin with. Each document keeps the whole part of that
+number. Pivotal rounding makes the rest 0 or 1, so no document is more than one copy off: two
 documents meet, and words pass from one to the other, at random but fair on average, until
 one of them has a whole number of copies; the other goes on to meet the next. Documents
 meet in groups, the largest first, so that what a group leaves over is small. The documents
@@ -62,10 +63,11 @@ def decide(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST
     sizes = docs.groupBy("doc_id", "source", "size").agg(F.count("*").alias("rows")).checkpoint()
     by_source = targets(sizes, weights, most).checkpoint()
     rate = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(most)))).otherwise(0.0)
+    whole = F.floor(rate + 1e-9)  # copies that every document of the source gets; only the rest is passed on
     level = (sizes.join(by_source.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-             .withColumn("copies", rate))
+             .withColumn("whole", whole).withColumn("copies", F.greatest(F.lit(0.0), rate - whole)))
     mass = (F.greatest("size", F.lit(1)) * F.col("rows")).cast("double")
-    about = F.struct("doc_id", "size", "rows", "source_size", "target")
+    about = F.struct("doc_id", "size", "rows", "source_size", "target", "whole")
     item = F.struct(mass.alias("mass"), F.xxhash64(F.lit(seed), "doc_id", "size").alias("draw"),
                     about.alias("about"), "copies")
     groups = F.ceil(F.col("n_docs") / group)
@@ -75,21 +77,20 @@ def decide(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST
     left, settled_rows = -(-most_docs // group), []
     while True:
         met = settled(level.groupBy("source", "part").agg(F.sort_array(F.collect_list("item"), asc=False).alias("items")))
-        met = met.select("source", "part", _meet(F.col("items"), most).alias("met")).checkpoint()
+        met = met.select("source", "part", _meet(F.col("items")).alias("met")).checkpoint()
         settled_rows.append(met.select("source", F.explode("met.done").alias("item")))
         level = met.select("source", F.floor(F.col("part") / group).alias("part"), F.col("met.open").alias("item"))
         if left <= 1:
             break
         left = -(-left // group)
-    whole = F.floor(F.col("item.copies") + 1e-9)
-    extra = F.col("item.copies") - whole > _uniform(F.col("item.draw"), F.lit(seed + 2))
-    settled_rows.append(level.select("source", _with_copies(
-        F.col("item"), (whole + extra.cast("int")).cast("double")).alias("item")))
+    extra = F.col("item.copies") > _uniform(F.col("item.draw"), F.lit(seed + 2))
+    settled_rows.append(level.select("source", _with_copies(F.col("item"), extra.cast("double")).alias("item")))
     done = settled_rows[0]
     for more in settled_rows[1:]:
         done = done.unionByName(more)
-    return done.select("source", "item.about.*",
-                       F.round("item.copies").cast("int").alias("copies"))
+    return done.select("source", "item.about.*", "item.copies").select(
+        "source", "doc_id", "size", "rows", "source_size", "target",
+        (F.col("whole") + F.round("copies")).cast("int").alias("copies"))
 
 
 def _uniform(*keys: Column) -> Column:
@@ -102,39 +103,43 @@ def _with_copies(item: Column, copies: Column) -> Column:
                     copies.alias("copies"))
 
 
-def _meet(items: Column, most: int) -> Column:
-    """Fold a group: ``done`` has the documents with whole copies, ``open`` the one left over."""
+def _meet(items: Column) -> Column:
+    """Fold a group, with copies from 0 to 1: ``done`` has the documents that reached 0 or 1, ``open`` the one left over."""
     def needed(x: Column) -> Column:
-        # Words that lift the old document to its next whole number, or lower it to the last.
-        return F.struct(x["old"].alias("old"), x["new"].alias("new"), x["whole"].alias("whole"),
-                        ((x["whole"] + 1 - x["old"]["copies"]) * x["old"]["mass"]).alias("to_next"),
-                        (F.greatest(F.lit(0.0), x["old"]["copies"] - x["whole"]) * x["old"]["mass"]).alias("to_last"))
+        # Words that lift the old document to 1, or lower it to 0.
+        return F.struct(x["old"].alias("old"), x["new"].alias("new"),
+                        ((1 - x["old"]["copies"]) * x["old"]["mass"]).alias("to_one"),
+                        (x["old"]["copies"] * x["old"]["mass"]).alias("to_none"))
 
     def possible(x: Column) -> Column:
-        # The new document gives words until it has no copy left, or takes them until ``most``.
-        return F.struct(*(x[k].alias(k) for k in ("old", "new", "whole", "to_next", "to_last")),
-                        F.least(x["to_next"], x["new"]["copies"] * x["new"]["mass"]).alias("up"),
-                        F.least(x["to_last"], (most - x["new"]["copies"]) * x["new"]["mass"]).alias("down"))
+        # The new document gives words until it is at 0, or takes them until it is at 1.
+        return F.struct(*(x[k].alias(k) for k in ("old", "new", "to_one", "to_none")),
+                        F.least(x["to_one"], x["new"]["copies"] * x["new"]["mass"]).alias("up"),
+                        F.least(x["to_none"], (1 - x["new"]["copies"]) * x["new"]["mass"]).alias("down"))
 
     def drawn(x: Column) -> Column:
         rises = _uniform(x["old"]["draw"], x["new"]["draw"]) * (x["up"] + x["down"]) < x["down"]
-        return F.struct(*(x[k].alias(k) for k in ("old", "new", "whole", "to_next", "to_last", "up", "down")),
+        return F.struct(*(x[k].alias(k) for k in ("old", "new", "to_one", "to_none", "up", "down")),
                         rises.alias("rises"))
 
     def passed(x: Column) -> Column:
         old, new, rises = x["old"], x["new"], x["rises"]
         words = F.when(rises, x["up"]).otherwise(-x["down"])
+
+        def within(copies: Column) -> Column:
+            return F.greatest(F.lit(0.0), F.least(F.lit(1.0), copies))
+
         old_done = F.struct(
-            _with_copies(old, x["whole"] + rises.cast("double")).alias("done"),
-            _with_copies(new, new["copies"] - words / new["mass"]).alias("open"))
+            _with_copies(old, rises.cast("double")).alias("done"),
+            _with_copies(new, within(new["copies"] - words / new["mass"])).alias("open"))
         new_done = F.struct(
-            _with_copies(new, F.when(rises, 0.0).otherwise(float(most))).alias("done"),
-            _with_copies(old, old["copies"] + words / old["mass"]).alias("open"))
-        return F.when(F.when(rises, x["up"] >= x["to_next"]).otherwise(x["down"] >= x["to_last"]),
+            _with_copies(new, (~rises).cast("double")).alias("done"),
+            _with_copies(old, within(old["copies"] + words / old["mass"])).alias("open"))
+        return F.when(F.when(rises, x["up"] >= x["to_one"]).otherwise(x["down"] >= x["to_none"]),
                       old_done).otherwise(new_done)
 
     def step(old: Column, new: Column) -> Column:
-        x = F.struct(old.alias("old"), new.alias("new"), F.floor(old["copies"] + 1e-9).cast("double").alias("whole"))
+        x = F.struct(old.alias("old"), new.alias("new"))
         for use in (needed, possible, drawn, passed):
             x = _let(x, use)
         return x
