@@ -5,8 +5,8 @@ simple tree matching; aligned nodes with equal text are candidates for the templ
 candidate that most of the host's different pages share is template text and is dropped
 everywhere; varying slots are content. Elements that announce by their tag, class or role
 that they aren't article text (menus, notices, adverts, comments, forms, ...) are dropped as
-well, which also serves hosts with a single page. Where a page marks its article, only that
-part counts.
+well, which also serves hosts with a single page; an element that holds
+an article stays. Where a page marks its article, only that part counts.
 """
 
 from __future__ import annotations
@@ -35,6 +35,10 @@ _NAMED = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notices?|gdpr|alert|popup|modal|"
     r"menu|nav|navigation|navbar|breadcrumbs?|sidebar|footer|comments?|disqus|replies|share|sharing|social|"
     r"related|recommended|newsletter|subscribe|signup|login|paywall)(?:$|[\s_-])", re.I)
+# Names that tell how an element is laid out, not what it is: has-sidebar, no-sidebar, menu-open.
+_STATE = re.compile(
+    r"(?<!\S)(?:(?:has|have|no|not|with|without|is|hide|show)[_-]\S*|\S*[_-](?:open|opened|closed|enabled|disabled|active|collapsed))(?!\S)",
+    re.I)
 _ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role|hidden)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 # A new element of the key closes an open one of these.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -98,6 +102,10 @@ def parse(page: str) -> Node:
             stack.pop()
         node = Node(tag, aside=_left_out(tag, m["attrs"]) or tag == "header" and not any(x.article for x in stack),
                     article=tag in ("article", "main") or "main" in _attributes(m["attrs"]).get("role", ""))
+        if node.article and not _named(m["attrs"]):
+            # What holds an article is no aside, whatever its name. Comments can be articles too, but say so.
+            for holder in stack:
+                holder.aside = False
         stack[-1].children.append(node)
         stack.append(node)
     close_block()
@@ -108,11 +116,17 @@ def _attributes(text: str) -> dict[str, str]:
     return {k.lower(): (v or "").strip("\"'") for k, v in _ATTRIBUTE.findall(text)} if text else {}
 
 
+def _named(attrs: str) -> bool:
+    """Whether class or id announce something other than article text."""
+    own = _attributes(attrs)
+    return any(_NAMED.search(_STATE.sub(" ", own.get(k, ""))) for k in ("class", "id"))
+
+
 def _left_out(tag: str, attrs: str) -> bool:
     if tag in _ASIDE:
         return True
     own = _attributes(attrs)
-    named = tag not in ("html", "body", "article", "main") and any(_NAMED.search(own.get(k, "")) for k in ("class", "id"))
+    named = tag not in ("html", "body", "article", "main") and _named(attrs)
     return named or "hidden" in own or own.get("role", "") in (
         "navigation", "banner", "contentinfo", "complementary", "search", "alert", "dialog")
 
