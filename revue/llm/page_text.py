@@ -1,9 +1,9 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host come from one template. Two pages of each host are aligned as trees by
-simple tree matching; aligned nodes with equal text are candidates for the template. A
-candidate that most of the host's different pages share is template text and is dropped
-everywhere; varying slots are content. Elements that announce by their tag, class or role
+Pages of one host come from one template, or from a few. Each page is aligned as a tree with
+its neighbours among the host's pages, by simple tree matching; aligned nodes with equal text
+are candidates for the template. A candidate that most of the pages with such a slot share is
+template text and is dropped everywhere; varying slots are content. Elements that announce by their tag, class or role
 that they aren't article text (menus, notices, adverts, comments, forms, ...) are dropped as
 well, which also serves hosts with a single page; an element that holds
 an article stays. Where a page marks its article, only that part counts.
@@ -11,16 +11,23 @@ an article stays. Where a page marks its article, only that part counts.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SHARE, PAGES = 0.8, 5  # a template text is on this share of a host's pages, of which there are so many
+SHARE = 0.8  # a template text is on this share of the pages that have its slot
+PAGES = 5  # so many pages show that a slot is the template's; with fewer, they are half of the host's pages at least
+VERSIONS = 0.8  # two pages that share so much of their text are versions of one page and tell nothing
+GROUP = 64  # pages of a host that are aligned in one go
+_DEEP = 100  # levels of a page that are aligned
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
@@ -131,25 +138,34 @@ def _left_out(tag: str, attrs: str) -> bool:
         "navigation", "banner", "contentinfo", "complementary", "search", "alert", "dialog")
 
 
+def placed(root: Node) -> list[tuple[str, str, str]]:
+    """(path, place, text) of the page's content blocks in page order. The place is the path with each
+    element's number among its siblings."""
+    found, marked = [], False
+    stack = [(root, "", "", False)]
+    while stack:
+        node, path, place, inside = stack.pop()
+        if node.label == "#text":
+            found.append((path, place, node.text, inside))
+            marked = marked or inside
+        elif not node.aside:
+            inside, path = inside or node.article, f"{path}/{node.label}"
+            stack += [(c, path, f"{place}/{c.label}.{k}", inside) for k, c in reversed(list(enumerate(node.children)))]
+    return [(path, place, text) for path, place, text, inside in found if inside or not marked]
+
+
 def blocks(root: Node) -> list[tuple[str, str]]:
     """(path, text) of the page's content blocks in page order."""
-    def walk(node: Node, path: str, inside: bool) -> Iterator[tuple[str, str, bool]]:
-        stack = [(node, path, inside)]
-        while stack:
-            node, path, inside = stack.pop()
-            if node.label == "#text":
-                yield path, node.text, inside
-            elif not node.aside:
-                inside = inside or node.article
-                stack += [(c, f"{path}/{node.label}", inside) for c in reversed(node.children)]
+    return [(path, text) for path, _, text in placed(root)]
+
 
-    found = list(walk(root, "", False))
-    marked = any(inside for *_, inside in found)
-    return [(path, text) for path, text, inside in found if inside or not marked]
+def _hash(*parts: str) -> int:
+    said = "\0".join(parts).encode("utf-8", "surrogatepass")
+    return int.from_bytes(hashlib.blake2b(said, digest_size=8).digest(), "big", signed=True)
 
 
-def constant(a: Node, b: Node, path: str = "") -> tuple[int, list[tuple[str, str]]]:
-    """Simple tree matching: the number of aligned nodes, and (path, text) of those with equal text.
+def constant(a: Node, b: Node) -> tuple[int, list[str]]:
+    """Simple tree matching: the number of aligned nodes, and the texts of those with equal text.
 
     Two nodes match if their labels do; their children are aligned in order so that the number of
     matching nodes is greatest.
@@ -157,55 +173,113 @@ def constant(a: Node, b: Node, path: str = "") -> tuple[int, list[tuple[str, str
     if a.label != b.label:
         return 0, []
     if a.label == "#text":
-        return 1, [(path, a.text)] if a.text == b.text else []
-    path = f"{path}/{a.label}"
-    above: list[tuple[int, tuple | None]] = [(0, None)] * (len(b.children) + 1)
-    for x in a.children:
+        return (1, [a.text]) if a.text == b.text else (0, [])
+    left, right = a.children, b.children
+    ends = 0  # equal children at the start match each other
+    while ends < min(len(left), len(right)) and left[ends] == right[ends]:
+        ends += 1
+    equal = [constant(x, x) for x in left[:ends]]
+    left, right = left[ends:], right[ends:]
+    above: list[tuple[int, tuple | None]] = [(0, None)] * (len(right) + 1)
+    for x in left:
         row: list[tuple[int, tuple | None]] = [(0, None)]
-        for j, y in enumerate(b.children):
-            size, same = constant(x, y, path)
-            met = above[j][0] + size + (len(same) > 0) * 1e-6, (same, above[j][1])
+        for j, y in enumerate(right):
+            size, same = constant(x, y)
+            met = above[j][0] + size, (same, above[j][1])
             row.append(max(above[j + 1], row[j], met, key=lambda w: w[0]))
         above = row
-    found, way = [], above[-1][1]
+    found, way = [t for _, same in equal for t in same], above[-1][1]
     while way:
         found += way[0]
         way = way[1]
-    return 1 + int(above[-1][0]), found
+    return 1 + sum(n for n, _ in equal) + above[-1][0], found
+
+
+def _tree(page: dict, shared: set[int]) -> Node:
+    """The page's tree with no other texts than the shared ones, each given by its key."""
+    root, open_ = Node(""), []
+    for place, key in zip(page["places"], page["keys"], strict=True):
+        if key not in shared:
+            continue
+        way = place.split("/")[1:-1][:_DEEP]
+        same = 0
+        while same < min(len(way), len(open_)) and way[same] == open_[same][0]:
+            same += 1
+        del open_[same:]
+        for step in way[same:]:
+            node = Node(step.rpartition(".")[0])
+            (open_[-1][1] if open_ else root).children.append(node)
+            open_.append((step, node))
+        (open_[-1][1] if open_ else root).children.append(Node("#text", text=str(key)))
+    return root
+
+
+def repeated(one: dict, two: dict) -> set[int]:
+    """Keys of the texts that stay the same from one page to the other."""
+    shared = set(one["keys"]) & set(two["keys"])
+    if not shared:
+        return shared
+    same = {int(key) for key in constant(_tree(one, shared), _tree(two, shared))[1]}
+    common = sum(n for key, n in zip(one["keys"], one["sizes"], strict=True) if key in same)
+    return set() if common >= VERSIONS * max(sum(one["sizes"]), sum(two["sizes"])) else same
 
 
-_BLOCKS = "page_id long, url string, host string, blocks array<struct<slot:string,text:string>>"
+_BLOCKS = "page_id long, url string, host string, blocks array<struct<key:long,text:string>>"
+_OUTLINE = "host string, mark long, places array<string>, slots array<long>, keys array<long>, sizes array<int>"
 
 
 def _parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         yield pd.DataFrame({
             "page_id": batch["page_id"], "url": batch["url"], "host": batch["host"],
-            "blocks": [[{"slot": p, "text": t} for p, t in blocks(parse(h or ""))] for h in batch["html"]]})
+            "blocks": [[{"key": _hash(p, t), "text": t} for p, t in blocks(parse(h or ""))] for h in batch["html"]]})
 
 
-def _aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _outlined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = [(host, path, text) for host, one, two in zip(batch["host"], batch["one"], batch["two"], strict=True)
-                for path, text in dict.fromkeys(constant(parse(one), parse(two))[1])]
-        yield pd.DataFrame(rows, columns=["host", "slot", "text"])
-
+        rows = []
+        for host, page in zip(batch["host"], batch["html"], strict=True):
+            found = placed(parse(page))
+            keys = [_hash(path, text) for path, _, text in found]
+            rows.append((host, _hash(*map(str, keys)), [place for _, place, _ in found],
+                         [_hash(path) for path, *_ in found], keys, [len(text) for *_, text in found]))
+        yield pd.DataFrame(rows, columns=["host", "mark", "places", "slots", "keys", "sizes"])
 
-def template(pages: DataFrame, parsed: DataFrame) -> DataFrame:
-    """(host, keys): hashes of the slots and texts that belong to the host's template.
 
-    Equal pages count once, so that a page with many copies isn't taken for a template.
+def _aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per group of pages: on how many each slot is (without key), and each text that a neighbour repeats."""
+    pages = (page for batch in batches for page in batch.to_dict("records"))
+    for (host, _), group in groupby(pages, key=lambda page: (page["host"], page["part"])):
+        group = list(group)
+        same: list[set[int]] = [set() for _ in group]
+        for k in range(len(group) if len(group) > 2 else len(group) - 1):
+            after = (k + 1) % len(group)
+            met = repeated(group[k], group[after])
+            same[k] |= met
+            same[after] |= met
+        slot_of = {key: slot for page in group for slot, key in zip(page["slots"], page["keys"], strict=True)}
+        slots = Counter(slot for page in group for slot in set(page["slots"]))
+        texts = Counter(key for page in same for key in page)
+        yield pd.DataFrame({"host": host, "slot": [*slots, *(slot_of[key] for key in texts)],
+                            "key": pd.array([None] * len(slots) + [int(key) for key in texts], dtype="Int64"),
+                            "n": [*slots.values(), *texts.values()]})
+
+
+def template(pages: DataFrame) -> DataFrame:
+    """(host, template): keys of the texts that belong to the host's template.
+
+    Pages with equal blocks count once, so that a page with many copies isn't taken for a template.
     """
-    mark = F.struct(F.xxhash64("html").alias("mark"), "html")
-    pairs = pages.filter("host is not null and html is not null").groupBy("host").agg(
-        F.min(mark).getField("html").alias("one"), F.max(mark).getField("html").alias("two")).filter("one != two")
-    alike = pairs.mapInPandas(_aligned, "host string, slot string, text string").select(
-        "host", F.xxhash64("slot", "text").alias("key")).distinct()
-    keys = F.array_distinct(F.transform("blocks", lambda b: F.xxhash64(b["slot"], b["text"])))
-    seen = parsed.select("host", keys.alias("keys")).withColumn("page", F.xxhash64("keys")).distinct().checkpoint()
-    pages_of = seen.groupBy("host").agg(F.count("*").alias("pages")).filter(F.col("pages") >= PAGES)
-    found = seen.select("host", F.explode("keys").alias("key")).groupBy("host", "key").agg(F.count("*").alias("n"))
-    return (found.join(alike, ["host", "key"]).join(pages_of, "host").filter(F.col("n") >= SHARE * F.col("pages"))
+    outlines = pages.filter("host is not null and html is not null").select("host", "html").mapInPandas(_outlined, _OUTLINE)
+    outlines = outlines.filter(F.size("keys") > 0).dropDuplicates(["host", "mark"]).checkpoint()
+    pages_of = outlines.groupBy("host").agg(F.count("*").alias("pages")).filter("pages > 1")
+    dealt = outlines.join(pages_of, "host").withColumn("part", F.pmod("mark", F.ceil(F.col("pages") / GROUP))).drop("pages")
+    counted = (dealt.repartition("host", "part").sortWithinPartitions("host", "part", "mark")
+               .mapInPandas(_aligned, "host string, slot long, key long, n long")
+               .groupBy("host", "slot", "key").agg(F.sum("n").alias("n")).checkpoint())
+    slots = counted.filter("key is null").select("host", "slot", F.col("n").alias("with_slot"))
+    found = counted.filter("key is not null").join(slots, ["host", "slot"]).join(pages_of, "host")
+    return (found.filter((F.col("n") >= SHARE * F.col("with_slot")) & ((F.col("n") >= PAGES) | (2 * F.col("n") >= F.col("pages"))))
             .groupBy("host").agg(F.collect_set("key").alias("template")).checkpoint())
 
 
@@ -217,8 +291,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     rows = pages.select("page_id", "url", "html", F.nullif(host, F.lit("")).alias("host"))
     parsed = rows.mapInPandas(_parsed, _BLOCKS)
-    known = template(rows, parsed).withColumnRenamed("host", "of")
+    known = template(rows).withColumnRenamed("host", "of")
     content = F.filter("blocks", lambda b: F.col("template").isNull()
-                       | ~F.array_contains("template", F.xxhash64(b["slot"], b["text"])))
+                       | ~F.array_contains("template", b["key"]))
     return parsed.join(known, F.col("host") == F.col("of"), "left").select(
         "page_id", "url", F.array_join(F.transform(content, lambda b: b["text"]), "\n\n").alias("text"))
