@@ -63,16 +63,44 @@ def _number(digits: str, key: bytes, kind: str, back: bool) -> str:
     return str(permute(int(digits), 10 ** n, key, f"{kind}{n}", back)).zfill(n)
 
 
-def _card(m: re.Match, key: bytes, back: bool) -> str | None:
-    digits = re.sub("[^0-9]", "", m[0])
-    if luhn(digits[:-1]) != int(digits[-1]):
-        return None
-    body = digits[0] + _number(digits[1:-1], key, "card", back)
-    return _digits(m[0], f"{body}{luhn(body)}")
+# How cards are written; other groupings count only in runs without one of these.
+_CARDS = [re.compile(x + r"(?!\d)", re.ASCII) for x in (
+    r"\d{13,19}", r"\d{4}([ -])\d{4}\1\d{4}\1\d{4}\1\d{1,3}", r"\d{4}([ -])\d{4}\1\d{4}\1\d{4}", r"\d{4}([ -])\d{6}\1\d{4,5}")]
+_ANY_CARD = re.compile(r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)", re.ASCII)
+
+
+def _cards(run: str) -> list[tuple[int, int]]:
+    """Where a run of digits has card numbers; an expiry date or a security code may stand beside them."""
+    def valid(text: str) -> bool:
+        digits = re.sub("[^0-9]", "", text)
+        return luhn(digits[:-1]) == int(digits[-1])
+
+    found, at = [], 0
+    for start in re.finditer("(?<![0-9])[0-9]", run):
+        if start.start() >= at:
+            card = next((m for m in (x.match(run, start.start()) for x in _CARDS) if m and valid(m[0])), None)
+            if card:
+                found.append(card.span())
+                at = card.end()
+    return found or [m.span() for m in _ANY_CARD.finditer(run) if valid(m[0])]
+
+
+def _card(m: re.Match, key: bytes, back: bool) -> list[tuple[int, int, str]]:
+    """A pseudonym that would make the run read differently is permuted again, so that the way back finds the same cards."""
+    run, found = m[0], _cards(m[0])
+    for a, b in reversed(found) if back else found:
+        while True:
+            digits = re.sub("[^0-9]", "", run[a:b])
+            body = digits[0] + _number(digits[1:-1], key, "card", back)
+            run = run[:a] + _digits(run[a:b], f"{body}{luhn(body)}") + run[b:]
+            if _cards(run) == found:
+                break
+    return [(m.start() + a, m.start() + b, run[a:b]) for a, b in found]
 
 
 def _phone(m: re.Match, key: bytes, back: bool) -> str | None:
-    country, rest = m["country"] or "", m[0][len(m["country"] or ""):]
+    country = m["country"] or m["code"] or m["first"] or ""
+    rest = m[0][len(country):]
     digits = re.sub("[^0-9]", "", rest)
     return country + _digits(rest, _number(digits, key, "phone", back))
 
@@ -110,27 +138,78 @@ def _email(m: re.Match, key: bytes, back: bool) -> str | None:
 _FIRST, _LAST = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
 
+_MONTHS = ["January", "February", "March", "April", "May", "June", "July", "August", "September", "October", "November", "December"]
+_SHORT = [x[:3] for x in _MONTHS]
+
+
+def _read_date(text: str) -> tuple[list[tuple[str, int | str]], int] | None:
+    """How a date is written, and its day. Of two ways to read it, the month comes first unless dots part the numbers."""
+    parts = re.findall("[0-9]+|[A-Za-z]+|[^0-9A-Za-z]+", text)
+    name = next((x for x in parts if x.isalpha()), None)
+    if name:
+        orders = ["dy"]
+    elif len(parts[0]) == 4:
+        orders = ["ymd"]
+    else:
+        orders = ["dmy"] if parts[1] == "." else ["mdy", "dmy"]
+    for order in orders:
+        rest, form, value = iter(order), [], {}
+        for x in parts:
+            if x.isdigit():
+                unit = next(rest)
+                value[unit] = int(x)
+                form.append((unit, len(x)))
+            elif x.isalpha():
+                names = _MONTHS if x in _MONTHS else _SHORT
+                value["m"] = names.index(x) + 1
+                form.append(("name", len(names[0])))
+            else:
+                form.append(("", x))
+        try:
+            day = date(value["y"], value["m"], value["d"]).toordinal()
+        except ValueError:
+            continue
+        if _FIRST <= day <= _LAST:
+            return form, day
+    return None
+
+
+def _write_date(form: list[tuple[str, int | str]], day: int) -> str:
+    at = date.fromordinal(day)
+    units = {"y": at.year, "m": at.month, "d": at.day}
+    names = {len(x[0]): x[at.month - 1] for x in (_MONTHS, _SHORT)}
+    return "".join(how if not unit else names[how] if unit == "name" else str(units[unit]).zfill(how) for unit, how in form)
+
+
 def _date(m: re.Match, key: bytes, back: bool) -> str | None:
-    try:
-        day = date(int(m["year"]), int(m["month"]), int(m["day"])).toordinal()
-    except ValueError:
-        return None
-    if not _FIRST <= day <= _LAST:
+    """Days that would be read differently in the same form are permuted again."""
+    known = _read_date(m[0])
+    if known is None:
         return None
-    return date.fromordinal(_FIRST + permute(day - _FIRST, _LAST - _FIRST + 1, key, "date", back)).isoformat()
+    form, day = known
+    while True:
+        day = _FIRST + permute(day - _FIRST, _LAST - _FIRST + 1, key, "date", back)
+        new = _write_date(form, day)
+        if _read_date(new) == (form, day):
+            return new
+
 
+_MONTH = f"(?:{'|'.join(_MONTHS + _SHORT)})"
+_CODE = r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"  # country calling codes
 
 # In this order: a later kind doesn't look inside an earlier kind's finds.
-KINDS: dict[str, tuple[str, Callable[[re.Match, bytes, bool], str | None]]] = {
+KINDS: dict[str, tuple[str, Callable[[re.Match, bytes, bool], str | list[tuple[int, int, str]] | None]]] = {
     "email": (r"(?P<name>[A-Za-z0-9._%+-]+)(?P<host>@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})", _email),
     "ip": (r"(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\w]|\.\d)", _address),
-    "date": (r"(?<![\w-])(?P<year>\d{4})-(?P<month>\d\d)-(?P<day>\d\d)(?![\w-])", _date),
+    "date": (r"(?<![\w-])(?:\d{4}(?P<a>[-/.])\d\d(?P=a)\d\d|\d{1,2}(?P<b>[-/.])\d{1,2}(?P=b)\d{4}|"
+             rf"\d{{1,2}}\.? {_MONTH},? \d{{4}}|{_MONTH}\.? \d{{1,2}},? \d{{4}})(?:(?=T\d)|(?![\w-]))", _date),
     "social": (r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])", _social),
-    "card": (r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])", _card),
-    "phone": (r"(?<![\w.-])(?P<country>\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3,4}[ .-]?\d{3,4}(?![\w-])", _phone),
+    "card": (r"(?<![\w.+-])\d(?:[ -]?\d){12,}(?![\w-])", _card),
+    "phone": (r"(?<![\w.-])(?:(?P<country>\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3,4}[ .-]?\d{3,4}|"
+              rf"(?P<code>{_CODE})(?:[ .()/-]{{0,3}}\d){{6,12}}|(?P<first>1?[2-9])\d{{9}})(?![\w-])", _phone),
 }
 _PATTERNS = {kind: re.compile(pattern, re.ASCII) for kind, (pattern, _) in KINDS.items()}
-_MAYBE = re.compile(r"@|\d[\d .)-]{5}", re.ASCII)
+_MAYBE = re.compile(rf"@|\d[\d .()/-]{{5}}|{_MONTH}\.? \d|\d\.? {_MONTH}", re.ASCII)
 
 
 def pseudonymise(text: str, key: bytes, back: bool = False) -> tuple[str, dict[str, int]]:
@@ -139,14 +218,20 @@ def pseudonymise(text: str, key: bytes, back: bool = False) -> tuple[str, dict[s
     if not _MAYBE.search(text):
         return text, counts
     found: list[tuple[int, int, str]] = []
+    open_ = text  # with earlier finds blanked out
     for kind, (_, change) in KINDS.items():
-        for m in _PATTERNS[kind].finditer(text):
-            if any(a < m.end() and m.start() < b for a, b, _ in found):
-                continue
+        here = []
+        for m in _PATTERNS[kind].finditer(open_):
             new = change(m, key, back)
-            if new is not None:
-                found.append((m.start(), m.end(), new))
-                counts[kind] += 1
+            here += [(m.start(), m.end(), new)] if isinstance(new, str) else new or []
+        if here:
+            rest, at = [], 0
+            for a, b, _ in here:
+                rest += open_[at:a], "_" * (b - a)
+                at = b
+            open_ = "".join(rest) + open_[at:]
+        found += here
+        counts[kind] = len(here)
     parts, at = [], 0
     for a, b, new in sorted(found):
         parts += text[at:a], new
