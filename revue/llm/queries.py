@@ -16,11 +16,13 @@ from revue.llm import (
     mixing,
     near_duplicates,
     page_text,
+    phrases,
     pieces,
     pseudonyms,
     quality,
     secret_scan,
     simhash,
+    token_counts,
     warc,
 )
 from revue.llm.text import word_count
@@ -111,3 +113,19 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Per page: the text of its article and how many characters it has."""
     texts = page_text.main_text(_read(spark, folder, "pages"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_tokens(spark: SparkSession, folder: str, vocabulary: str | None = None, limit: int = 1024) -> DataFrame:
+    """Per document: its bytes and tokens, and whether it is over ``limit`` tokens. ``vocabulary`` is a
+    tokenizer file, by default the one in the folder that TOKENIZER_DIR names."""
+    file = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = F.col("text")
+    counted = _read(spark, folder, "documents").select(
+        "doc_id", F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),
+        token_counts.token_count(text, file).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language: the word sequences that hold together most."""
+    return phrases.collocations(_read(spark, folder, "documents"))
