@@ -150,7 +150,8 @@ def _pairs(last: bool):
 def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", longest: int = LONGEST,
                      fewest: int = FEWEST) -> tuple[DataFrame, list[DataFrame]]:
     """Words per language (lang, words), and for each length up to ``longest`` the phrases with
-    ``fewest`` occurrences or more: (block, item, first, lang, word, left, right, total).
+    ``fewest`` occurrences or more: (item, first, total), with (lang, word) for single words and
+    (left, right) for longer ones.
 
     A phrase has a row for each block that holds it. ``first``, the first item of all blocks that
     stands for it, is its id; ``left`` and ``right`` are the ids of the phrase without its last and
@@ -168,13 +169,14 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", lo
     sizes = level.groupBy("lang").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("words"))
     found = []
     for k in range(1, longest + 1):
-        same = Window.partitionBy(*(["lang", "word"] if k == 1 else ["left", "right"]))
-        counted = level.filter("item is not null").select(
-            "block", "item", "lang", "word", "left", "right", F.sum("n").over(same).alias("total"), F.min("item").over(same).alias("first"))
+        name = ["lang", "word"] if k == 1 else ["left", "right"]
+        same = Window.partitionBy(*name)
+        counted = level.filter("item is not null").select("item", *name, "n").select(
+            "item", *name, F.sum("n").over(same).alias("total"), F.min("item").over(same).alias("first"))
         found.append(written(counted.filter(F.col("total") >= fewest), f"frequent-{k}"))
         if k < longest:
             sequences = level.filter("sequence is not null").select("block", "lang", "sequence").groupBy("block")
-            places = found[-1].select("block", "item", "first", "total").groupBy("block")
+            places = found[-1].select(F.shiftright("item", _PLACES).alias("block"), "item", "first", "total").groupBy("block")
             level = written(sequences.cogroup(places).applyInArrow(_pairs(k + 1 == longest), _COLUMNS), f"items-{k + 1}")
     return sizes, found
 
@@ -190,16 +192,16 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", fewest
     has no words, repeated rows count each time, and an empty table gives no rows.
     """
     sizes, levels = frequent_phrases(docs, text, lang, LONGEST, fewest)
-    once = [x.filter("item = first").select("first", "lang", "word", "left", "right", "total") for x in levels]
+    once = [x.filter("item = first").drop("item") for x in levels]
     total = F.col("total")
     # heads and tails: occurrences of the phrase's first and last 1, 2, ... words.
     shorter = once[0].select("first", "lang", F.col("word").alias("phrase"), F.col("word").alias("end"), "total",
                              F.array(total).alias("heads"), F.array(total).alias("tails"))
     found = None
     for k, phrases in enumerate(once[1:], 2):
-        left = shorter.select(F.col("first").alias("left"), F.col("phrase").alias("start"), "heads")
+        left = shorter.select("lang", F.col("first").alias("left"), F.col("phrase").alias("start"), "heads")
         right = shorter.select(F.col("first").alias("right"), "end", "tails")
-        whole = phrases.select("first", "lang", "left", "right", "total").join(left, "left").join(right, "right")
+        whole = phrases.join(left, "left").join(right, "right")
         cuts = F.array(*(_cut(i, F.col("heads")[i - 1], F.col("tails")[k - i - 1]) for i in range(1, k)))
         named = whole.select("first", "lang", F.concat_ws(" ", "start", "end").alias("phrase"), "end", "total",
                              F.array_append("heads", total).alias("heads"), F.array_append("tails", total).alias("tails"),
