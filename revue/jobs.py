@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revue import config
 from revue.plans import audits, bronze, checks, reports, silver
-from revue.plans.pipeline import Layers, build_tables
+from revue.plans.pipeline import Layers, build_tables, publish_reports as store_reports
 from revue.plans.upsert import upsert_by_file
 from revue.operators.joins import star_join as attach_dimensions
 from revue.schemas import BRONZE_COLUMNS, FACT_COLUMNS, SILVER_CLEAN_COLUMNS, SILVER_ENRICHED_COLUMNS
+from revue.sources import tables
 from revue.sources.tables import compact_table, ensure_layers, overwrite_table
 from revue.sources.topic import encode_messages
 
@@ -122,6 +123,24 @@ def silver_clean(spark, folder):
     return out.select(*SILVER_CLEAN_COLUMNS)
 
 
+@_job
+def drop_replaced_versions(spark, folder):
+    """Write ``silver.reviews_clean`` from the bulk rows, then from all rows, and free the first version.
+
+    One row per version: its rows when written, and whether it is still stored.
+    """
+    wh, name = _warehouse(spark, "drop_replaced_versions"), config.SILVER_CLEAN_TABLE
+    rows = layers(spark, folder).bronze
+    found = []
+    for version, part in enumerate((rows.where("event_id IS NULL"), rows), 1):
+        written = overwrite_table(silver.silver_clean(part), name, wh, ["category"])
+        location = tables.version_location(spark, tables.current_version(spark, name))
+        found.append((version, written.count(), location))
+    tables.drop_replaced_versions(spark, name)
+    return spark.createDataFrame([(v, n, tables.version_is_stored(spark, at)) for v, n, at in found],
+                                 "version int, rows long, stored boolean")
+
+
 @_job
 def silver_retention(spark, folder):
     lay = layers(spark, folder)
@@ -397,3 +416,13 @@ def check_summary(spark, folder):
 def stage_health(spark, folder):
     lay = _built(spark, folder, "stage_health", enriched=True)
     return reports.stage_health(lay.layer_counts, lay.silver_checks, lay.gold_checks)
+
+
+@_job
+def publish_reports(spark, folder):
+    """Store the dashboard relations; their rows as another session reads them."""
+    lay = _built(spark, folder, "publish_reports", enriched=True)
+    names = store_reports(lay, _warehouse(spark, "publish_reports"), read_table(spark, folder, "products"))
+    reader = spark.newSession()
+    return spark.createDataFrame([(name.partition(".")[2], reader.table(name).count()) for name in names],
+                                 "report string, rows long")

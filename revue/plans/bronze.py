@@ -49,14 +49,16 @@ def expectations() -> dict[str, Column]:
 
 
 def declarative_bronze_rows(landed: DataFrame, dataset: str = DATASET,
-                            now: Column | None = None) -> DataFrame:
+                            now: Column | None = None, *extra: Column) -> DataFrame:
     """Declarative Bronze: the 14 narrow fields, a constant ``_source`` and
-    second-precision event time; no fallbacks, and rows failing expectations are kept."""
+    second-precision event time; no fallbacks, and rows failing expectations are kept.
+    ``extra`` columns follow."""
     return landed.select(
         *[F.col(n) for n, _ in DECLARATIVE_FIELDS],
         load_time(now).alias("_bronze_load_ts"),
         F.lit(dataset).alias("_source"),
         event_time_seconds("timestamp").alias("event_datetime"),
+        *extra,
     )
 
 

@@ -119,9 +119,36 @@ class Layers:
             "vw_reviews_by_year_category": reports.reviews_by_year_category(f),
             "vw_completeness": reports.completeness(f),
             "vw_category_volume": reports.category_volume(self.silver_clean),
+            "vw_rejection_reasons": silver.rejection_reasons(self.bronze),
         }
 
 
+# Dashboard relations that are stored under fixed names, with the views they hold.
+REPORTS_DATABASE = "reports"
+STORED_REPORTS = {
+    "yearly_trend": "vw_yearly_trend", "category_list": "vw_categories", "year_list": "vw_years",
+    "sentiment_share": "vw_sentiment", "verified_share": "vw_verified_purchases",
+    "category_ratings": "vw_category_ratings", "operational_kpis": "vw_operational_kpis",
+    "top_products": "vw_top_products", "sentiment_by_category": "vw_sentiment_by_category",
+    "rating_distribution": "vw_rating_distribution", "layer_counts": "vw_layer_counts",
+    "rejection_reasons": "vw_rejection_reasons", "stage_health": "vw_stage_health",
+    "check_summary": "vw_check_summary",
+}
+
+
+def publish_reports(lay: Layers, warehouse: str, products: DataFrame | None = None) -> list[str]:
+    """Store the dashboard relations as ``reports.<name>`` and return these names.
+
+    They are tables in the catalog, so every session reads them, also after this one has ended.
+    Publishing again replaces each in one step.
+    """
+    ensure_layers(lay.spark, warehouse, [REPORTS_DATABASE])
+    views = lay.report_views(products)
+    for name, view in STORED_REPORTS.items():
+        overwrite_table(views[view].coalesce(1), f"{REPORTS_DATABASE}.{name}", warehouse)
+    return [f"{REPORTS_DATABASE}.{name}" for name in STORED_REPORTS]
+
+
 WRITTEN_TABLES = (config.BRONZE_TABLE, config.SILVER_CLEAN_TABLE, config.SILVER_ENRICHED_TABLE,
                   config.FACT_TABLE, config.DIM_DATE_TABLE, config.DIM_PRODUCT_TABLE,
                   config.DIM_USER_TABLE, config.DIM_CATEGORY_TABLE)

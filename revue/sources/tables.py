@@ -1,22 +1,26 @@
-"""Layer databases and tables.
+"""Layer databases and versioned tables.
 
-Tables are external Parquet tables under a warehouse folder chosen by the
-caller. A rewrite goes to a fresh versioned folder and then repoints the
-catalog entry, so readers never see a half-written table and no job deletes
-files it did not create in the same run.
+A table that readers know as ``silver.reviews_clean`` is a view over its current version, a
+Parquet table of its own. A rewrite fills a new version first and then points the view at it in
+one catalog change, so readers always find a complete table, and a failed rewrite changes
+nothing. Replaced versions keep their data until :func:`drop_replaced_versions` is called.
 """
 
 from __future__ import annotations
 
 import math
+import time
 import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revue.config import LAYERS
 
+VERSION_PROPERTY = "revue.version"
+
 
 def ensure_layers(spark: SparkSession, warehouse: str, names: Sequence[str] = LAYERS) -> DataFrame:
     """Create the layer databases if missing and list the databases."""
@@ -25,13 +29,58 @@ def ensure_layers(spark: SparkSession, warehouse: str, names: Sequence[str] = LA
     return spark.sql("SHOW DATABASES")
 
 
-def table_path(warehouse: str, name: str) -> str:
-    db, _, table = name.partition(".")
-    return f"{warehouse}/{db}.db/{table}/v-{uuid.uuid4().hex[:12]}"
+def new_version(name: str) -> str:
+    """The name of a fresh version of table ``name``; later versions sort after earlier ones."""
+    return f"{name}__v{time.time_ns() // 1000:016d}_{uuid.uuid4().hex[:6]}"
+
+
+def current_version(spark: SparkSession, name: str) -> str | None:
+    """The version that readers of ``name`` see; None if the table doesn't exist."""
+    return table_properties(spark, name).get(VERSION_PROPERTY) if spark.catalog.tableExists(name) else None
+
+
+def versions(spark: SparkSession, name: str) -> list[str]:
+    """All versions of ``name`` that still hold data, oldest first."""
+    database, _, table = name.partition(".")
+    found = spark.sql(f"SHOW TABLES IN {database} LIKE '{table}__v*'").collect()
+    return sorted(f"{database}.{r['tableName']}" for r in found)
+
+
+def switch_version(spark: SparkSession, name: str, version: str, columns: Sequence[str],
+                   properties: Mapping[str, str] | None = None) -> None:
+    """Let readers of ``name`` see ``columns`` of ``version`` from now on."""
+    props = ", ".join(f"'{k}' = '{v}'" for k, v in {**(properties or {}), VERSION_PROPERTY: version}.items())
+    names = ", ".join(f"`{c}`" for c in columns)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ({props}) AS SELECT {names} FROM {version}")
+
+
+def drop_replaced_versions(spark: SparkSession, name: str) -> list[str]:
+    """Free the storage of every version that a later one has replaced; return their names.
 
+    The current version stays, and so do later ones that are still being filled. A query that
+    began before the last rewrite may still read an old version, so call this once such queries
+    are done. Calling it again drops nothing more.
+    """
+    current = current_version(spark, name)
+    replaced = [v for v in versions(spark, name) if current and v < current]
+    for version in replaced:
+        spark.sql(f"DROP TABLE {version}")
+    return replaced
+
+
+def version_is_stored(spark: SparkSession, location: str) -> bool:
+    """Whether anything is left at a version's location (see :func:`version_location`)."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
+def version_location(spark: SparkSession, version: str) -> str:
+    detail = spark.sql(f"DESCRIBE TABLE EXTENDED {version}").where("col_name = 'Location'").first()
+    return detail["data_type"]
 
-def schema_ddl(df: DataFrame) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+
+def schema_ddl(schema: T.StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
 def overwrite_table(df: DataFrame, name: str, warehouse: str,
@@ -39,25 +88,19 @@ def overwrite_table(df: DataFrame, name: str, warehouse: str,
                     properties: Mapping[str, str] | None = None) -> DataFrame:
     """Replace table ``name`` whole with ``df`` and return the table read back.
 
-    The rows are written to a fresh folder first; only when that write has
-    committed is the catalog entry pointed at it, so a failed job leaves the
-    previous version in place. Column order of the result is ``df``'s, even
-    for partition columns.
+    The rows are written as a new version first; only when that write has committed do readers
+    see it. Column order of the result is ``df``'s, even for partition columns. ``warehouse`` is
+    where the layer databases are created if they are missing.
     """
     spark = df.sparkSession
-    path = table_path(warehouse, name)
-    writer = df.write.format(fmt).mode("errorifexists")
+    ensure_layers(spark, warehouse)
+    version = new_version(name)
+    writer = df.write.format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({schema_ddl(df)}) USING {fmt}{parts} LOCATION '{path}'")
-    if partition_by:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-    if properties:
-        set_properties(spark, name, properties)
-    return scan_table(spark, name, df.columns)
+    writer.saveAsTable(version)
+    switch_version(spark, name, version, df.columns, properties)
+    return spark.table(version).select(*df.columns)
 
 
 def scan_table(spark: SparkSession, name: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -65,11 +108,6 @@ def scan_table(spark: SparkSession, name: str, columns: Sequence[str] | None = N
     return df.select(*columns) if columns else df
 
 
-def set_properties(spark: SparkSession, name: str, properties: Mapping[str, str]) -> None:
-    props = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
-    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({props})")
-
-
 def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
     return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
 
@@ -82,16 +120,20 @@ def define_view(df: DataFrame, name: str) -> str:
 
 def widen_table(spark: SparkSession, name: str, columns: Mapping[str, str]) -> None:
     """Add columns missing from a table; rows written earlier read them as null."""
-    have = set(spark.table(name).columns)
-    new = [f"`{c}` {t}" for c, t in columns.items() if c not in have]
+    have = spark.table(name).columns
+    new = {c: t for c, t in columns.items() if c not in have}
     if new:
-        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(new)})")
+        properties = table_properties(spark, name)
+        version = properties[VERSION_PROPERTY]
+        spark.sql(f"ALTER TABLE {version} ADD COLUMNS ({', '.join(f'`{c}` {t}' for c, t in new.items())})")
+        switch_version(spark, name, version, [*have, *new], properties)
 
 
 def table_bytes(spark: SparkSession, name: str) -> int:
     """Total file size of a table, from file metadata (no data is read)."""
-    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS NOSCAN")
-    detail = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Statistics'").first()
+    version = current_version(spark, name)
+    spark.sql(f"ANALYZE TABLE {version} COMPUTE STATISTICS NOSCAN")
+    detail = spark.sql(f"DESCRIBE TABLE EXTENDED {version}").where("col_name = 'Statistics'").first()
     return int(detail["data_type"].split(" ")[0]) if detail else 0
 
 
