@@ -28,6 +28,7 @@ RATING_MAX = 5.0
 # Layer databases and the tables written into them.
 LAYERS = ("bronze", "silver", "gold")
 BRONZE_TABLE = "bronze.reviews_raw"
+QUARANTINE_TABLE = "bronze.quarantined_lines"
 SILVER_CLEAN_TABLE = "silver.reviews_clean"
 SILVER_ENRICHED_TABLE = "silver.reviews_enriched"
 FACT_TABLE = "gold.fact_reviews"

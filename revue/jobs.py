@@ -21,6 +21,7 @@ from revue.plans.upsert import upsert_by_file
 from revue.operators.joins import star_join as attach_dimensions
 from revue.schemas import BRONZE_COLUMNS, FACT_COLUMNS, SILVER_CLEAN_COLUMNS, SILVER_ENRICHED_COLUMNS
 from revue.sources import tables
+from revue.sources.landing import bad_lines
 from revue.sources.tables import compact_table, ensure_layers, overwrite_table
 from revue.sources.topic import encode_messages
 
@@ -67,6 +68,14 @@ def bronze_compact(spark, folder):
     return compact_table(spark, config.BRONZE_TABLE, "bronze.reviews_compacted", wh).select(*BRONZE_COLUMNS)
 
 
+@_job
+def quarantine_bad_lines(spark, folder):
+    """Keep landed lines that Bronze can't read fully in a table of their own, for repair."""
+    bad = bad_lines(read_table(spark, folder, "landing_lines"))
+    return overwrite_table(bad.select("file_name", "line_number", "reason", "fields", "line"), config.QUARANTINE_TABLE,
+                           _warehouse(spark, "quarantine_bad_lines"))
+
+
 @_job
 def bronze_null_profile(spark, folder):
     return bronze.null_profile(layers(spark, folder).bronze)
