@@ -106,6 +106,11 @@ def dedup_deliveries(spark, folder):
     return audits.dedup_deliveries(read_table(spark, folder, "review_events"))
 
 
+@_job
+def landing_freshness(spark, folder):
+    return audits.landing_freshness(read_table(spark, folder, "review_events"))
+
+
 @_job
 def bronze_growth_by_file(spark, folder):
     """Rows and rule-rejected rows per landed file, with consumer files' landing time."""
