@@ -104,17 +104,16 @@ def surrogate_key(user_id: Column | str, product_id: Column | str, ts: Column |
     ), 256)
 
 
-def rounded_ratio(numerator: Column | str, denominator: Column | str, digits: int = 2,
-                  scale: int = 6) -> Column:
+def rounded_ratio(numerator: Column | str, denominator: Column | str, digits: int = 2) -> Column:
     """``numerator / denominator`` rounded half away from zero to ``digits`` decimals.
 
-    Rounds from the exact ratio: the numerator is taken as a decimal with
-    ``scale`` fraction digits and the quotient is found with an exact remainder,
+    Rounds from the exact ratio: the numerator is taken as a decimal with nine
+    fraction digits and the quotient is found with an exact remainder,
     so no binary floating-point step can move a value across a rounding
     boundary. A null or zero denominator gives null.
     """
-    num = as_column(numerator).cast(T.DecimalType(38, scale))
-    den = as_column(denominator).cast(T.DecimalType(38, 0))
+    num = as_column(numerator).cast(T.DecimalType(30, 9))
+    den = as_column(denominator).cast(T.DecimalType(20, 0))
     shifted = F.abs(num) * F.lit(10 ** digits)
     rest = shifted % den
     whole = (shifted - rest) / den

@@ -139,7 +139,7 @@ def with_date_parts(events: DataFrame) -> DataFrame:
 
 
 # Ratings are summed as exact decimals so the average rounds from the exact ratio.
-RATING_DECIMAL = T.DecimalType(12, 4)
+RATING_DECIMAL = T.DecimalType(18, 9)
 
 
 def product_stats(events: DataFrame) -> DataFrame:

@@ -76,7 +76,7 @@ def _empty_state(spark: SparkSession, bronze: DataFrame, dataset: str):
     rows = enriched_rows(bronze.withColumn("_batch", F.lit(None).cast("string")), dataset,
                          keep=("_batch",)).limit(0)
     state = rows
-    stats = spark.createDataFrame([], "product_id string, rating_sum decimal(38,4), reviews bigint")
+    stats = spark.createDataFrame([], "product_id string, rating_sum decimal(38,9), reviews bigint")
     return state, stats
 
 
