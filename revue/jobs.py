@@ -13,10 +13,12 @@ import functools
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revue import config
 from revue.plans import audits, bronze, checks, reports, silver
 from revue.plans.pipeline import Layers, build_tables, publish_reports as store_reports
+from revue.plans.refresh import StarSchema
 from revue.plans.upsert import upsert_by_file
 from revue.operators.joins import star_join as attach_dimensions
 from revue.schemas import BRONZE_COLUMNS, FACT_COLUMNS, SILVER_CLEAN_COLUMNS, SILVER_ENRICHED_COLUMNS
@@ -235,6 +237,18 @@ def gold_dim_category(spark, folder):
     return _write_gold(spark, folder, "dim_category", config.DIM_CATEGORY_TABLE)
 
 
+@_job
+def gold_incremental_refresh(spark, folder, batches: int = 3):
+    """Bring Gold up to date with landed files that arrive in ``batches``; returns the user dimension."""
+    rows = read_table(spark, folder, "review_events")
+    star = StarSchema(spark, _warehouse(spark, "gold_incremental_refresh"), "_current")
+    star.start(bronze.bronze_rows(rows))
+    for i in range(batches):
+        arrived = rows.where(F.pmod(F.xxhash64("file_name"), F.lit(batches)) == i)
+        star.apply(bronze.bronze_rows(arrived), f"batch{i}")
+    return star.table("dim_user")
+
+
 @_job
 def gold_checks(spark, folder):
     """The 30 Gold checks, run on the written fact and dimensions."""

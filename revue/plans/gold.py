@@ -58,22 +58,52 @@ def dim_date(clean: DataFrame) -> DataFrame:
     )
 
 
-def dim_product(clean: DataFrame) -> DataFrame:
-    """Per (product, category): ratings, volume, helpful votes and first/last review."""
-    g = clean.groupBy("product_id", "category").agg(
-        F.sum(F.col("rating").cast(RATING_DECIMAL)).alias("_rating_sum"),
+def product_sums(clean: DataFrame) -> DataFrame:
+    """Sums per (product, category) that merge with those of other reviews."""
+    s = F.col("sentiment")
+    return clean.groupBy("product_id", "category").agg(
         F.count(F.lit(1)).alias("reviews"),
+        F.sum(F.col("rating").cast(RATING_DECIMAL)).alias("rating_sum"),
         F.sum("helpful_vote").alias("helpful_votes"),
-        F.count("helpful_vote").alias("_votes_n"),
+        F.count("helpful_vote").alias("votes_n"),
+        F.count_if(s == "positive").alias("positive"),
+        F.count_if(s == "neutral").alias("neutral"),
+        F.count_if(s == "negative").alias("negative"),
         F.min("event_datetime").alias("first_review"),
         F.max("event_datetime").alias("last_review"),
     )
-    return g.select(
+
+
+def user_sums(clean: DataFrame) -> DataFrame:
+    """Sums per (user, category) that merge with those of other reviews."""
+    return clean.groupBy("user_id", "category").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.sum(F.col("rating").cast(RATING_DECIMAL)).alias("rating_sum"),
+        F.count_if(F.coalesce(F.col("verified_purchase"), F.lit(False))).alias("verified"),
+        F.min("event_datetime").alias("first_review"),
+        F.max("event_datetime").alias("last_review"),
+    )
+
+
+def merged(sums: DataFrame, *keys: str) -> DataFrame:
+    """Add up sums of the same keys."""
+    how = {"first_review": F.min, "last_review": F.max}
+    return sums.groupBy(*keys).agg(*(how.get(c, F.sum)(c).alias(c) for c, kind in sums.dtypes
+                                     if c not in keys and kind != "string"))
+
+
+def dim_product(clean: DataFrame) -> DataFrame:
+    """Per (product, category): ratings, volume, helpful votes and first/last review."""
+    return product_rows(product_sums(clean))
+
+
+def product_rows(sums: DataFrame) -> DataFrame:
+    return sums.select(
         "product_id", "category",
-        rounded_ratio("_rating_sum", "reviews").alias("avg_rating"),
+        rounded_ratio("rating_sum", "reviews").alias("avg_rating"),
         "reviews",
         F.col("helpful_votes").cast("long").alias("helpful_votes"),
-        rounded_ratio("helpful_votes", "_votes_n").alias("avg_helpful_votes"),
+        rounded_ratio("helpful_votes", "votes_n").alias("avg_helpful_votes"),
         "first_review", "last_review",
     )
 
@@ -81,17 +111,15 @@ def dim_product(clean: DataFrame) -> DataFrame:
 def dim_user(clean: DataFrame) -> DataFrame:
     """Per user: reviews, average rating given, verified purchases and their share,
     activity span and distinct categories."""
-    g = clean.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("reviews"),
-        F.sum(F.col("rating").cast(RATING_DECIMAL)).alias("_rating_sum"),
-        F.count_if(F.coalesce(F.col("verified_purchase"), F.lit(False))).alias("verified"),
-        F.min("event_datetime").alias("first_review"),
-        F.max("event_datetime").alias("last_review"),
-        F.count_distinct("category").alias("categories"),
-    )
+    return user_rows(user_sums(clean))
+
+
+def user_rows(sums: DataFrame) -> DataFrame:
+    """``sums`` has one row per user and category, so categories are counted, not compared."""
+    g = merged(sums.withColumn("categories", F.when(F.col("category").isNotNull(), 1).otherwise(0)), "user_id")
     return g.select(
         "user_id", "reviews",
-        rounded_ratio("_rating_sum", "reviews").alias("avg_rating"),
+        rounded_ratio("rating_sum", "reviews").alias("avg_rating"),
         "verified",
         rounded_ratio(F.col("verified") * 100, "reviews").alias("pct_verified"),
         "first_review", "last_review", "categories",
@@ -102,18 +130,21 @@ def dim_category(clean: DataFrame) -> DataFrame:
     """Per non-null category: volume, distinct products and users, average rating,
     sentiment counts and percent positive."""
     s = F.col("sentiment")
-    g = clean.where(F.col("category").isNotNull()).groupBy("category").agg(
+    return category_rows(clean.where(F.col("category").isNotNull()).groupBy("category").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count_distinct("product_id").alias("products"),
         F.count_distinct("user_id").alias("users"),
-        F.sum(F.col("rating").cast(RATING_DECIMAL)).alias("_rating_sum"),
+        F.sum(F.col("rating").cast(RATING_DECIMAL)).alias("rating_sum"),
         F.count_if(s == "positive").alias("positive"),
         F.count_if(s == "neutral").alias("neutral"),
         F.count_if(s == "negative").alias("negative"),
-    )
-    return g.select(
+    ))
+
+
+def category_rows(sums: DataFrame) -> DataFrame:
+    return sums.select(
         "category", "reviews", "products", "users",
-        rounded_ratio("_rating_sum", "reviews").alias("avg_rating"),
+        rounded_ratio("rating_sum", "reviews").alias("avg_rating"),
         "positive", "neutral", "negative",
         rounded_ratio(F.col("positive") * 100, "reviews").alias("pct_positive"),
     )

@@ -42,8 +42,16 @@ def silver_clean(bronze: DataFrame) -> DataFrame:
     row survives per (user, product, millisecond), the earliest message
     position first.
     """
-    valid = valid_reviews(bronze.select(*_CLEAN_INPUT))
-    unique = dedup_by_key(valid, DEDUP_KEYS)
+    return typed_reviews(unique_reviews(bronze)).select(*SILVER_CLEAN_COLUMNS)
+
+
+def unique_reviews(bronze: DataFrame) -> DataFrame:
+    """Valid Bronze rows, one per (user, product, millisecond)."""
+    return dedup_by_key(valid_reviews(bronze.select(*_CLEAN_INPUT)), DEDUP_KEYS)
+
+
+def typed_reviews(unique: DataFrame) -> DataFrame:
+    """The columns of ``reviews_clean``, and the raw ``timestamp`` that a review is known by."""
     return unique.select(
         "user_id", "product_id", "event_type",
         F.col("rating").cast(T.FloatType()).alias("rating"),
@@ -52,8 +60,8 @@ def silver_clean(bronze: DataFrame) -> DataFrame:
         F.col("verified_purchase").cast(T.BooleanType()).alias("verified_purchase"),
         try_int("helpful_vote").alias("helpful_vote"),
         event_time_seconds("timestamp").alias("event_datetime"),
-        "data_source", "ingestion_ts",
-    ).select(*SILVER_CLEAN_COLUMNS)
+        "data_source", "ingestion_ts", "timestamp",
+    )
 
 
 def retention(bronze: DataFrame, clean: DataFrame) -> DataFrame:

@@ -103,6 +103,52 @@ def overwrite_table(df: DataFrame, name: str, warehouse: str,
     return spark.table(version).select(*df.columns)
 
 
+LOAD = "load"
+
+
+def insert_rows(rows: DataFrame, table: str) -> None:
+    """Append rows by column name; columns that they lack are null."""
+    wanted = rows.sparkSession.table(table).schema
+    rows.select(*(F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                  for f in wanted)).write.insertInto(table)
+
+
+def insert_load(rows: DataFrame, table: str, load: str) -> None:
+    """Append rows to a table version that is partitioned by ``load``, under the load's name.
+
+    Each attempt gets partitions of its own, which count once the catalog knows them. One catalog
+    change adds up to ``spark.sql.addPartitionInBatch.size`` (100) of them.
+    """
+    insert_rows(rows.withColumn(LOAD, F.lit(f"{load}-{uuid.uuid4().hex[:8]}")), table)
+
+
+def known_loads(spark: SparkSession, table: str, load: str) -> list[str]:
+    """Full names of a load's partitions that the catalog knows; empty if it isn't done."""
+    name = F.regexp_extract("partition", f"(^|/){LOAD}=([^/]+)", 2)
+    known = spark.sql(f"SHOW PARTITIONS {table}").select(name.alias("name")).distinct()
+    return [r["name"] for r in known.where(F.col("name").startswith(f"{load}-")).collect()]
+
+
+def replace_buckets(rows: DataFrame, table: str, buckets: Sequence[int]) -> None:
+    """Replace the partitions ``bucket=...`` of a table version by ``rows``; all others keep their files.
+
+    New files are complete before the catalog points a partition at them. ``buckets`` names every
+    bucket that ``rows`` has.
+    """
+    spark = rows.sparkSession
+    # Folders with a leading underscore aren't read as part of the table, but go with it.
+    folder = f"{version_location(spark, table)}/_rewritten/{uuid.uuid4().hex[:12]}"
+    rows.write.partitionBy("bucket").parquet(folder)
+    known = {r["partition"] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    added = [f"PARTITION (bucket={b}) LOCATION '{folder}/bucket={b}'" for b in buckets if f"bucket={b}" not in known]
+    if added:
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(added)}")
+    for b in buckets:
+        if f"bucket={b}" in known:
+            spark.sql(f"ALTER TABLE {table} PARTITION (bucket={b}) SET LOCATION '{folder}/bucket={b}'")
+    spark.catalog.refreshTable(table)
+
+
 def scan_table(spark: SparkSession, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     df = spark.table(name)
     return df.select(*columns) if columns else df
