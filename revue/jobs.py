@@ -70,6 +70,14 @@ def bronze_compact(spark, folder):
     return compact_table(spark, config.BRONZE_TABLE, "bronze.reviews_compacted", wh).select(*BRONZE_COLUMNS)
 
 
+@_job
+def bronze_cluster_columns(spark, folder):
+    """Lay out Bronze by product and reviewer at once; how many files a lookup by either then reads."""
+    wh, by = _warehouse(spark, "bronze_cluster_columns"), ["product_id", "user_id"]
+    overwrite_table(layers(spark, folder).bronze, config.BRONZE_TABLE, wh, ["category"])
+    return tables.files_per_lookup(tables.cluster_table(spark, config.BRONZE_TABLE, "bronze.reviews_clustered", wh, by), by)
+
+
 @_job
 def quarantine_bad_lines(spark, folder):
     """Keep landed lines that Bronze can't read fully in a table of their own, for repair."""

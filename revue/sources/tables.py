@@ -13,7 +13,7 @@ import time
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -206,3 +206,71 @@ def compact_table(spark: SparkSession, source: str, name: str, warehouse: str,
                  .sortWithinPartitions(partition_by, cluster_by, "_row_hash")
                  .drop("_row_hash"))
     return overwrite_table(ordered, name, warehouse, [partition_by])
+
+
+LEVELS = 5  # bits of each column's rank
+
+
+def _place(column: str) -> Column:
+    """The first seven bytes of a text as a number, which keeps the order of texts."""
+    start = F.rpad(F.substring(F.hex(F.encode(column, "UTF-8")), 1, 14), 14, "0")
+    return F.conv(start, 16, 10).cast("long")
+
+
+def _rank(column: str) -> Column:
+    """How many of the column's cuts lie below its value."""
+    return F.size(F.filter(f"_cuts_{column}", lambda cut: cut < _place(column)))
+
+
+def cluster_table(spark: SparkSession, source: str, name: str, warehouse: str, columns: Sequence[str],
+                  partition_by: str = "category", files: int = 24, small: int = 1000) -> DataFrame:
+    """Rewrite table ``source`` as table ``name``, clustered by several text columns at once.
+
+    In each partition, a column's values are cut into 32 ranges of about as many rows. The bits of
+    the ranges of all columns, interleaved, number the cells of a grid in an order in which near
+    numbers lie near each other in every column. Runs of cells with about as many rows make up
+    ``files`` files (one in a partition of under ``small`` rows), so a lookup by any of the columns reads few
+    of them. The rows are unchanged.
+    """
+    rows = spark.table(source)
+    part = F.nullif(F.col(partition_by), F.lit(""))  # stored alike
+    steps = F.array(*(F.lit(i / 2 ** LEVELS) for i in range(1, 2 ** LEVELS)))
+    cuts = rows.groupBy(part.alias("_part")).agg(
+        F.count("*").alias("_rows"), *(F.percentile_approx(_place(c), steps).alias(f"_cuts_{c}") for c in columns))
+    # Both tables that are broadcast have at most 1,024 short rows per partition value and two columns.
+    cut = rows.join(F.broadcast(cuts), part.eqNullSafe(F.col("_part")))
+    cell = F.lit(0)
+    for i, c in enumerate(columns):
+        rank = F.coalesce(_rank(c), F.lit(0))
+        for bit in range(LEVELS):
+            cell = cell + F.shiftleft(F.shiftright(rank, bit).bitwiseAND(F.lit(1)), bit * len(columns) + i)
+    placed = cut.select(*rows.columns, "_part", "_rows", cell.alias("_cell"))
+    sizes = placed.groupBy("_part", "_rows", "_cell").agg(F.count("*").alias("_n"))
+    # A few hundred cells for each partition value, however many rows there are.
+    before = F.sum("_n").over(Window.partitionBy("_part").orderBy("_cell")) - F.col("_n")
+    numbered = sizes.select(F.col("_part").alias("_p"), F.col("_cell").alias("_c"), F.when(
+        F.col("_rows") < small, 0).otherwise(F.floor(before * files / F.col("_rows"))).alias("_file"))
+    order = numbered.select("_p", "_file").distinct().withColumn(
+        "_id", F.row_number().over(Window.orderBy("_p", "_file")) - 1).checkpoint()
+    numbered = numbered.join(order.select(F.col("_p").alias("_q"), F.col("_file").alias("_f"), "_id"),
+                             F.col("_p").eqNullSafe(F.col("_q")) & (F.col("_file") == F.col("_f"))).select("_p", "_c", "_id")
+    dealt = placed.join(F.broadcast(numbered), F.col("_part").eqNullSafe(F.col("_p")) & (F.col("_cell") == F.col("_c")))
+    return overwrite_table(dealt.repartitionById(max(1, order.count()), F.col("_id").cast("int")).select(*rows.columns),
+                           name, warehouse, [partition_by])
+
+
+def files_per_lookup(table: DataFrame, columns: Sequence[str], partition_by: str = "category") -> DataFrame:
+    """Per partition value and column: files, and how many of them a lookup of one value reads on average.
+
+    A lookup reads the files whose lowest and highest value enclose the one looked up.
+    """
+    part = F.col(partition_by).alias(partition_by)
+    long = table.select(part, F.col("_metadata.file_path").alias("file"), F.explode(F.array(*(
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns))).alias("v")).select(partition_by, "file", "v.*")
+    ranges = long.groupBy(partition_by, "column_name", "file").agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    held = ranges.groupBy(partition_by, "column_name").agg(
+        F.count("*").alias("files"), F.collect_list(F.struct("low", "high")).alias("ranges"))
+    values = long.where("value IS NOT NULL").select(F.col(partition_by).alias("_p"), F.col("column_name").alias("_c"), "value").distinct()
+    met = held.join(values, F.col(partition_by).eqNullSafe(F.col("_p")) & (F.col("column_name") == F.col("_c")), "left")
+    reads = F.size(F.filter("ranges", lambda r: (r["low"] <= F.col("value")) & (F.col("value") <= r["high"])))
+    return met.groupBy(partition_by, "column_name", "files").agg(F.avg(F.when(F.col("value").isNotNull(), reads)).alias("files_per_lookup"))

@@ -88,3 +88,18 @@ def test_compaction_keeps_rows_and_orders_by_product(spark):
         spans = sorted(spans, key=lambda s: (s[0] is None, s[0] or ""))
         for (a_lo, a_hi), (b_lo, b_hi) in zip(spans, spans[1:]):
             assert a_hi is None or b_lo is None or a_hi <= b_lo
+
+
+def test_clustered_files_are_few_for_either_column(spark):
+    for scale in ("odd", "sf0.01"):
+        out = {(r["category"], r["column_name"]): r for r in jobs.bronze_cluster_columns(spark, data_dir(scale)).collect()}
+        rows, clustered = spark.table("bronze.reviews_raw"), spark.table("bronze.reviews_clustered")
+        assert sorted(rows_of_spark(clustered), key=str) == sorted(rows_of_spark(rows), key=str)
+        for r in rows.groupBy("category").agg(F.count("*").alias("n"), F.count_distinct("user_id").alias("user_id"),
+                                              F.count_distinct("product_id").alias("product_id")).collect():
+            for column in ("user_id", "product_id"):
+                got = out.pop((r["category"], column))
+                assert 16 <= got["files"] <= 32 if r["n"] >= 1000 else got["files"] == 1
+                if r["n"] >= 1000 and r[column] >= 100:
+                    assert got["files_per_lookup"] <= got["files"] / 2
+        assert not out
