@@ -36,7 +36,8 @@ def new_version(name: str) -> str:
 
 def current_version(spark: SparkSession, name: str) -> str | None:
     """The version that readers of ``name`` see; None if the table doesn't exist."""
-    return table_properties(spark, name).get(VERSION_PROPERTY) if spark.catalog.tableExists(name) else None
+    suffix = table_properties(spark, name).get(VERSION_PROPERTY) if spark.catalog.tableExists(name) else None
+    return f"{name}__{suffix}" if suffix else None
 
 
 def versions(spark: SparkSession, name: str) -> list[str]:
@@ -49,7 +50,9 @@ def versions(spark: SparkSession, name: str) -> list[str]:
 def switch_version(spark: SparkSession, name: str, version: str, columns: Sequence[str],
                    properties: Mapping[str, str] | None = None) -> None:
     """Let readers of ``name`` see ``columns`` of ``version`` from now on."""
-    props = ", ".join(f"'{k}' = '{v}'" for k, v in {**(properties or {}), VERSION_PROPERTY: version}.items())
+    # Only the suffix: Spark hides property values that hold words such as "url" or "token".
+    suffix = version.removeprefix(f"{name}__")
+    props = ", ".join(f"'{k}' = '{v}'" for k, v in {**(properties or {}), VERSION_PROPERTY: suffix}.items())
     names = ", ".join(f"`{c}`" for c in columns)
     spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ({props}) AS SELECT {names} FROM {version}")
 
@@ -170,7 +173,7 @@ def widen_table(spark: SparkSession, name: str, columns: Mapping[str, str]) -> N
     new = {c: t for c, t in columns.items() if c not in have}
     if new:
         properties = table_properties(spark, name)
-        version = properties[VERSION_PROPERTY]
+        version = current_version(spark, name)
         spark.sql(f"ALTER TABLE {version} ADD COLUMNS ({', '.join(f'`{c}` {t}' for c, t in new.items())})")
         switch_version(spark, name, version, [*have, *new], properties)
 

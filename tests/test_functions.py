@@ -105,3 +105,9 @@ def test_iso_instant_requires_an_offset(spark):
     assert got[1] == dt.datetime(2024, 2, 26, 11, 50, 4)
     assert got[2] == dt.datetime(2024, 2, 26, 6, 50, 4)
     assert got[3:] == [None, None, None]
+
+
+def test_averages_round_from_the_exact_rating(spark):
+    from revue.plans.silver import product_stats
+    rows = spark.createDataFrame([("a", 4.00496), ("b", 4.0), ("b", 4.5), ("b", 4.5)], "product_id string, rating double")
+    assert {r["product_id"]: r["avg_product_rating"] for r in product_stats(rows).collect()} == {"a": 4.0, "b": 4.33}
