@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 MAGIC = b"\x1f\x8b\x08"
 READ = 1 << 20
+HEAD = 1 << 17  # packed bytes that surely hold the start of a member's content
 RECORDS = ("record_id string, record_type string, refers_to string, url string, "
            "payload_bytes long, payload_digest string, payload binary")
 
@@ -85,6 +86,7 @@ def read_archives(spark: SparkSession, path: str, split: int = 64 << 20, payload
     ``split``: bytes of a file that one task looks after. ``payload_bytes`` and
     ``payload_digest`` are computed from a response's payload; a revisit has those of its
     headers. Without ``payloads`` that column is null. A folder without files has no records.
+    A record that begins well but is damaged or cut off has the type ``damaged`` and no other values.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "length")
     ranges = files.select("path", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length"), F.lit(split).cast("long"))).alias("start"))
@@ -102,11 +104,12 @@ def read_archives(spark: SparkSession, path: str, split: int = 64 << 20, payload
                         out, size = [], 0
                 yield pd.DataFrame(out, columns=names)
 
-    return ranges.repartition("path", "start").mapInPandas(read, RECORDS)
+    # The list is so short that Spark would give it to one task, though the bytes behind it are many.
+    return ranges.repartitionByRange(max(1, ranges.count()), "path", "start").mapInPandas(read, RECORDS)
 
 
 def members(path: str, start: int, end: int) -> Iterator[bytes]:
-    """The unpacked WARC records whose gzip members start in [start, end) of a file."""
+    """The unpacked WARC records whose gzip members start in [start, end) of a file; a damaged one is empty."""
     store, name = fs.FileSystem.from_uri(path.replace("file:/", "file:///", 1) if path[:7] != "file://" else path)
     with store.open_input_file(unquote(name) if path.startswith("file:") else name) as file:
         at, window = start, b""
@@ -114,7 +117,7 @@ def members(path: str, start: int, end: int) -> Iterator[bytes]:
         while True:
             place = window.find(MAGIC)
             if place < 0:
-                keep = len(window) and min(2, len(window))
+                keep = min(2, len(window))
                 at += len(window) - keep
                 more = file.read(READ)
                 if at >= end or not more:
@@ -124,37 +127,45 @@ def members(path: str, start: int, end: int) -> Iterator[bytes]:
             at, window = at + place, window[place:]
             if at >= end:
                 return
-            record, used, window = _unpacked(window, file)
+            record, rest = _unpacked(window, file)
             if record is not None:
                 yield record
-            at += used
+            if record:
+                at, window = file.tell() - len(rest), rest
+            else:
+                # The search goes on behind the place, which may mean reading some bytes again.
+                at, window = at + 1, window[1:]
+                file.seek(at + len(window))
 
 
-def _unpacked(window: bytes, file) -> tuple[bytes | None, int, bytes]:
-    """The record at the start of ``window``, its packed size, and the bytes after it.
+def _unpacked(window: bytes, file) -> tuple[bytes | None, bytes]:
+    """The record at the start of ``window`` and the bytes read beyond it.
 
-    What isn't a WARC record counts as one byte, so that the search goes on behind it.
+    It is empty if it begins as a WARC record but can't be unpacked to its end, and None if it is none.
     """
-    unpack, parts, size, fed = zlib.decompressobj(wbits=31), [], 0, len(window)
-    piece, seen = window, window
-    while True:
-        try:
+    if len(window) < HEAD:
+        window += file.read(READ)
+    try:
+        begins = zlib.decompressobj(wbits=31).decompress(window[:HEAD], 5) == b"WARC/"
+    except zlib.error:
+        begins = False
+    if not begins:
+        return None, b""
+    unpack, parts, piece = zlib.decompressobj(wbits=31), [], window
+    try:
+        while piece:
             parts.append(unpack.decompress(piece))
-        except zlib.error:
-            return None, 1, seen[1:]
-        size += len(parts[-1])
-        if size >= 5 and not b"".join(parts[:6])[:5] == b"WARC/" or unpack.eof and size < 5:
-            return None, 1, seen[1:]
-        if unpack.eof:
-            return b"".join(parts), fed - len(unpack.unused_data), unpack.unused_data
-        piece = file.read(READ)
-        if not piece:
-            return None, 1, seen[1:]
-        fed += len(piece)
-        seen = seen + piece if size < 5 else seen
+            if unpack.eof:
+                return b"".join(parts), unpack.unused_data
+            piece = file.read(READ)
+    except zlib.error:
+        pass
+    return b"", b""
 
 
 def _parsed(record: bytes, payloads: bool) -> tuple:
+    if not record:
+        return None, "damaged", None, None, None, None, None
     head, _, rest = record.partition(b"\r\n\r\n")
     fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in head.decode().split("\r\n")[1:])}
     http, _, payload = rest[:int(fields["content-length"])].partition(b"\r\n\r\n")
