@@ -63,42 +63,70 @@ def _number(digits: str, key: bytes, kind: str, back: bool) -> str:
     return str(permute(int(digits), 10 ** n, key, f"{kind}{n}", back)).zfill(n)
 
 
-# How cards are written; other groupings count only in runs without one of these.
+# How cards are written.
 _CARDS = [re.compile(x + r"(?!\d)", re.ASCII) for x in (
     r"\d{13,19}", r"\d{4}([ -])\d{4}\1\d{4}\1\d{4}\1\d{1,3}", r"\d{4}([ -])\d{4}\1\d{4}\1\d{4}", r"\d{4}([ -])\d{6}\1\d{4,5}")]
-_ANY_CARD = re.compile(r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)", re.ASCII)
+_GROUP = re.compile("(?<![0-9])[0-9]")
+_LONGEST = 24  # characters of a card number
 
 
-def _cards(run: str) -> list[tuple[int, int]]:
-    """Where a run of digits has card numbers; an expiry date or a security code may stand beside them."""
-    def valid(text: str) -> bool:
-        digits = re.sub("[^0-9]", "", text)
-        return luhn(digits[:-1]) == int(digits[-1])
+def _valid(text: str) -> bool:
+    digits = re.sub("[^0-9]", "", text)
+    return luhn(digits[:-1]) == int(digits[-1])
 
-    found, at = [], 0
-    for start in re.finditer("(?<![0-9])[0-9]", run):
-        if start.start() >= at:
-            card = next((m for m in (x.match(run, start.start()) for x in _CARDS) if m and valid(m[0])), None)
+
+def _cards(run: str, start: int, end: int) -> list[tuple[int, int]]:
+    """Where valid card numbers begin in this part of a run of digits."""
+    found, at = [], start
+    for group in _GROUP.finditer(run, start):
+        if group.start() >= end:
+            break
+        if group.start() >= at:
+            card = next((m for m in (x.match(run, group.start()) for x in _CARDS) if m and _valid(m[0])), None)
             if card:
                 found.append(card.span())
                 at = card.end()
-    return found or [m.span() for m in _ANY_CARD.finditer(run) if valid(m[0])]
+    return found
 
 
 def _card(m: re.Match, key: bytes, back: bool) -> list[tuple[int, int, str]]:
-    """A pseudonym that would make the run read differently is permuted again, so that the way back finds the same cards."""
-    run, found = m[0], _cards(m[0])
-    for a, b in reversed(found) if back else found:
+    """An expiry date, a security code or another number may stand beside a card. One in ten rows of
+    four numbers has a right check digit by chance, so numbers in groups count only if they are half of the run.
+
+    A pseudonym that would make the run read differently is permuted again, so that the way back finds the same cards.
+    """
+    run = m[0]
+    found = _cards(run, 0, len(run))
+    rare = 2 * sum(b - a for a, b in found) < len(run)
+    before = [0, *(b for _, b in found)]
+    changed = []
+    for (a, b), last in zip(found, before):
+        if rare and not run[a:b].isdigit():
+            continue
+        # No other card begins between the last one and this. The character before shows whether a number is cut.
+        start = max(last, a - _LONGEST)
+        cut = min(start, 1)
+        left, card, right = run[start - cut:a], run[a:b], run[b:b + _LONGEST]
         while True:
-            digits = re.sub("[^0-9]", "", run[a:b])
+            digits = re.sub("[^0-9]", "", card)
             body = digits[0] + _number(digits[1:-1], key, "card", back)
-            run = run[:a] + _digits(run[a:b], f"{body}{luhn(body)}") + run[b:]
-            if _cards(run) == found:
+            card = _digits(card, f"{body}{luhn(body)}")
+            if _cards(left + card + right, cut, len(left + card)) == [(len(left), len(left + card))]:
                 break
-    return [(m.start() + a, m.start() + b, run[a:b]) for a, b in found]
+        changed.append((m.start() + a, m.start() + b, card))
+    return changed
+
+
+# Ten digits, or three groups of them, are a phone number only after such a word.
+_CALL = re.compile(r"\b(?:call|dial|ring|text|sms|fax|cell|contact|whatsapp|t[eé]l|phone|mobil)", re.I)
+_NEAR = 30  # characters before the number that may hold the word
+_DASHED = re.compile(r"\d{3}([.-])\d{3}\1\d{4}", re.ASCII)
 
 
 def _phone(m: re.Match, key: bytes, back: bool) -> str | None:
+    told = m["country"] or m["code"] or "(" in m[0] or _DASHED.fullmatch(m[0])
+    if not told and not _CALL.search(m.string, max(0, m.start() - _NEAR), m.start()):
+        return None
     country = m["country"] or m["code"] or m["first"] or ""
     rest = m[0][len(country):]
     digits = re.sub("[^0-9]", "", rest)
@@ -212,6 +240,27 @@ _PATTERNS = {kind: re.compile(pattern, re.ASCII) for kind, (pattern, _) in KINDS
 _MAYBE = re.compile(rf"@|\d[\d .()/-]{{5}}|{_MONTH}\.? \d|\d\.? {_MONTH}", re.ASCII)
 
 
+_NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+
+
+def _matches(kind: str, text: str) -> Iterator[re.Match]:
+    """The kind's candidates. Those of e-mail addresses are sought from the @, as a long text
+    without spaces would otherwise be read again from each of its characters."""
+    if kind != "email":
+        yield from _PATTERNS[kind].finditer(text)
+        return
+    last, at = 0, text.find("@")
+    while at >= 0:
+        start = at
+        while start > last and text[start - 1] in _NAME:
+            start -= 1
+        m = _PATTERNS[kind].match(text, start) if start < at else None
+        if m:
+            yield m
+        last = m.end() if m else at + 1
+        at = text.find("@", last)
+
+
 def pseudonymise(text: str, key: bytes, back: bool = False) -> tuple[str, dict[str, int]]:
     """The text with pseudonyms, and how many values of each kind were replaced."""
     counts = dict.fromkeys(KINDS, 0)
@@ -221,7 +270,7 @@ def pseudonymise(text: str, key: bytes, back: bool = False) -> tuple[str, dict[s
     open_ = text  # with earlier finds blanked out
     for kind, (_, change) in KINDS.items():
         here = []
-        for m in _PATTERNS[kind].finditer(open_):
+        for m in _matches(kind, open_):
             new = change(m, key, back)
             here += [(m.start(), m.end(), new)] if isinstance(new, str) else new or []
         if here:

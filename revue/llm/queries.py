@@ -5,7 +5,9 @@ Each takes ``(spark, folder)`` and applies one operator to the whole table.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,8 +82,14 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language.predict(docs, learned).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def pseudonymised_documents(spark: SparkSession, folder: str, key: bytes = b"replace this key") -> DataFrame:
-    """Per document: the text with pseudonyms for personal data, and how many values were replaced."""
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the text with pseudonyms for personal data, and how many values were replaced.
+
+    The key is the session's setting ``spark.revue.pseudonym.secret``. Without it each call draws a
+    new one, so that nobody can restore the values or link them to those of another call.
+    """
+    known = spark.conf.get("spark.revue.pseudonym.secret", None)
+    key = hashlib.sha256(known.encode()).digest() if known else secrets.token_bytes(32)
     return pseudonyms.replace_personal_data(_read(spark, folder, "documents"), key)
 
 
