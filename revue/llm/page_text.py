@@ -24,13 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SHARE = 0.8  # a template text is on this share of the pages that have its slot
-PAGES = 5  # so many pages show that a slot is the template's; with fewer, they are half of the host's pages at least
 VERSIONS = 0.8  # two pages that share so much of their text are versions of one page and tell nothing
 GROUP = 64  # pages of a host that are aligned in one go
-_DEEP = 100  # levels of a page that are aligned
+_DEEP = 100  # deeper elements count as siblings when pages are aligned, as browsers do with very deep pages
+_SMALL = 4_000_000  # template texts of all hosts, 8 bytes each, that every executor may hold
 
 _TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
+    # A quote opens a value only after an equals sign. What the page's end cuts off is no text.
+    r"""<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)"""
+    r"""(?P<attrs>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""", re.S)
 _RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
@@ -38,10 +40,14 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data",
            "tt", "u", "var", "wbr"}
 _ASIDE = {"nav", "footer", "aside", "form", "button", "select", "option", "head", "svg", "canvas", "object", "audio",
           "video", "dialog", "menu", *_RAW}
+# A name tells what an element is by its last word, apart from words for boxes: site-footer, comment-list and
+# ad-slot-2, but not ad-free, share-price or comments-on-war.
 _NAMED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notices?|gdpr|alert|popup|modal|"
+    r"(?<!\S)(?:[^\s_-]*+[_-]+)*?(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notices?|gdpr|alert|popup|modal|"
     r"menu|nav|navigation|navbar|breadcrumbs?|sidebar|footer|comments?|disqus|replies|share|sharing|social|"
-    r"related|recommended|newsletter|subscribe|signup|login|paywall)(?:$|[\s_-])", re.I)
+    r"related|recommended|newsletter|subscribe|signup|login|paywall)"
+    r"(?:[_-]+(?:area|articles|bar|block|body|bottom|box|button|buttons|container|content|form|holder|icons|inner|item|items|label|layout|left|links|"
+    r"list|message|outer|overlay|panel|posts|right|section|slot|stories|thread|top|unit|widget|widgets|wrap|wrapper|[0-9]+))*(?!\S)", re.I)
 # Names that tell how an element is laid out, not what it is: has-sidebar, no-sidebar, menu-open.
 _STATE = re.compile(
     r"(?<!\S)(?:(?:has|have|no|not|with|without|is|hide|show)[_-]\S*|\S*[_-](?:open|opened|closed|enabled|disabled|active|collapsed))(?!\S)",
@@ -57,6 +63,8 @@ class Node:
     label: str
     aside: bool = False
     article: bool = False
+    inside: bool = False  # an article
+    holds: bool = False  # an article
     children: list[Node] = field(default_factory=list)
     text: str = ""  # of a block: a leaf with the label "#text"
 
@@ -64,7 +72,8 @@ class Node:
 def parse(page: str) -> Node:
     """The page's tree of block elements, with the text of each block as a leaf."""
     root = Node("")
-    stack, words = [root], []
+    stack, words, forms = [root], [], []
+    open_: Counter[str] = Counter()
     inline = 0  # open inline elements that are left out
 
     def close_block() -> None:
@@ -92,33 +101,56 @@ def parse(page: str) -> Node:
         inline = 0
         close_block()
         if m["end"]:
-            for k in range(len(stack) - 1, 0, -1):
-                if stack[k].label == tag:
-                    del stack[k:]
+            while open_[tag]:
+                open_[stack[-1].label] -= 1
+                if stack.pop().label == tag:
                     break
             continue
         if tag in _RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
-        if tag in _VOID:
+        if tag in _VOID or tag == "form" and open_[tag]:
             continue
         if stack[-1].label == "p":
-            stack.pop()
+            open_[stack.pop().label] -= 1
         if stack[-1].label in _CLOSES.get(tag, ()):
-            stack.pop()
-        node = Node(tag, aside=_left_out(tag, m["attrs"]) or tag == "header" and not any(x.article for x in stack),
-                    article=tag in ("article", "main") or "main" in _attributes(m["attrs"]).get("role", ""))
-        if node.article and not _named(m["attrs"]):
+            open_[stack.pop().label] -= 1
+        article = tag in ("article", "main") or "main" in _attributes(m["attrs"]).get("role", "")
+        node = Node(tag, aside=_left_out(tag, m["attrs"]) or tag == "header" and not stack[-1].inside,
+                    article=article, inside=article or stack[-1].inside)
+        if article and not _named(m["attrs"]):
             # What holds an article is no aside, whatever its name. Comments can be articles too, but say so.
-            for holder in stack:
-                holder.aside = False
+            for holder in reversed(stack):
+                if holder.holds:
+                    break
+                holder.aside, holder.holds = False, True
+        if tag == "form" and not _named(m["attrs"]):
+            forms.append(node)
         stack[-1].children.append(node)
         stack.append(node)
+        open_[tag] += 1
     close_block()
+    whole = _size(root)[0] if forms else 0
+    for form in forms:
+        # Some sites wrap each whole page in a form.
+        size, prose = _size(form)
+        if prose and 2 * size > whole:
+            form.aside = False
     return root
 
 
+def _size(node: Node) -> tuple[int, bool]:
+    """Characters below the node, and whether it has a paragraph or a main heading."""
+    size, prose, stack = 0, False, [node]
+    while stack:
+        one = stack.pop()
+        size += len(one.text)
+        prose = prose or one.label in ("p", "h1")
+        stack += one.children
+    return size, prose
+
+
 def _attributes(text: str) -> dict[str, str]:
     return {k.lower(): (v or "").strip("\"'") for k, v in _ATTRIBUTE.findall(text)} if text else {}
 
@@ -138,25 +170,42 @@ def _left_out(tag: str, attrs: str) -> bool:
         "navigation", "banner", "contentinfo", "complementary", "search", "alert", "dialog")
 
 
-def placed(root: Node) -> list[tuple[str, str, str]]:
-    """(path, place, text) of the page's content blocks in page order. The place is the path with each
-    element's number among its siblings."""
+def placed(root: Node) -> list[tuple[str, str, str, bool]]:
+    """(path, place, text, inside) of the page's content blocks in page order. The place is the path with each
+    element's number among its siblings; ``inside`` tells whether the block is in a marked article."""
     found, marked = [], False
-    stack = [(root, "", "", False)]
+    stack = [(root, "", "", False, 0)]
     while stack:
-        node, path, place, inside = stack.pop()
+        node, path, place, inside, depth = stack.pop()
         if node.label == "#text":
             found.append((path, place, node.text, inside))
             marked = marked or inside
         elif not node.aside:
-            inside, path = inside or node.article, f"{path}/{node.label}"
-            stack += [(c, path, f"{place}/{c.label}.{k}", inside) for k, c in reversed(list(enumerate(node.children)))]
-    return [(path, place, text) for path, place, text, inside in found if inside or not marked]
+            inside = inside or node.article
+            if depth <= _DEEP:
+                path = f"{path}/{node.label}"
+            stack += [(c, path, f"{place}/{c.label}.{k}" if depth < _DEEP else place, inside, depth + 1)
+                      for k, c in reversed(list(enumerate(node.children)))]
+    return [x for x in found if x[3] or not marked]
 
 
 def blocks(root: Node) -> list[tuple[str, str]]:
     """(path, text) of the page's content blocks in page order."""
-    return [(path, text) for path, _, text in placed(root)]
+    return [(path, text) for path, _, text, _ in placed(root)]
+
+
+_HEADING = re.compile(r"/h[1-6]$")
+
+
+def _keyed(root: Node) -> list[dict]:
+    """The content blocks with their keys. A heading in a marked article also has the key of the text ``below`` it."""
+    found, below = [], None
+    for path, _, text, inside in reversed(placed(root)):
+        key = _hash(path, text)
+        heading = inside and _HEADING.search(path)
+        found.append({"key": key, "text": text, "below": below if heading else None})
+        below = below if heading else key
+    return found[::-1]
 
 
 def _hash(*parts: str) -> int:
@@ -201,7 +250,7 @@ def _tree(page: dict, shared: set[int]) -> Node:
     for place, key in zip(page["places"], page["keys"], strict=True):
         if key not in shared:
             continue
-        way = place.split("/")[1:-1][:_DEEP]
+        way = place.split("/")[1:-1]
         same = 0
         while same < min(len(way), len(open_)) and way[same] == open_[same][0]:
             same += 1
@@ -224,7 +273,7 @@ def repeated(one: dict, two: dict) -> set[int]:
     return set() if common >= VERSIONS * max(sum(one["sizes"]), sum(two["sizes"])) else same
 
 
-_BLOCKS = "page_id long, url string, host string, blocks array<struct<key:long,text:string>>"
+_BLOCKS = "page_id long, url string, host string, blocks array<struct<key:long,text:string,below:long>>"
 _OUTLINE = "host string, mark long, places array<string>, slots array<long>, keys array<long>, sizes array<int>"
 
 
@@ -232,7 +281,7 @@ def _parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         yield pd.DataFrame({
             "page_id": batch["page_id"], "url": batch["url"], "host": batch["host"],
-            "blocks": [[{"key": _hash(p, t), "text": t} for p, t in blocks(parse(h or ""))] for h in batch["html"]]})
+            "blocks": [_keyed(parse(h or "")) for h in batch["html"]]})
 
 
 def _outlined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -240,9 +289,9 @@ def _outlined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for host, page in zip(batch["host"], batch["html"], strict=True):
             found = placed(parse(page))
-            keys = [_hash(path, text) for path, _, text in found]
-            rows.append((host, _hash(*map(str, keys)), [place for _, place, _ in found],
-                         [_hash(path) for path, *_ in found], keys, [len(text) for *_, text in found]))
+            keys = [_hash(path, text) for path, _, text, _ in found]
+            rows.append((host, _hash(*map(str, keys)), [place for _, place, *_ in found],
+                         [_hash(path) for path, *_ in found], keys, [len(text) for _, _, text, _ in found]))
         yield pd.DataFrame(rows, columns=["host", "mark", "places", "slots", "keys", "sizes"])
 
 
@@ -279,20 +328,26 @@ def template(pages: DataFrame) -> DataFrame:
                .groupBy("host", "slot", "key").agg(F.sum("n").alias("n")).checkpoint())
     slots = counted.filter("key is null").select("host", "slot", F.col("n").alias("with_slot"))
     found = counted.filter("key is not null").join(slots, ["host", "slot"]).join(pages_of, "host")
-    return (found.filter((F.col("n") >= SHARE * F.col("with_slot")) & ((F.col("n") >= PAGES) | (2 * F.col("n") >= F.col("pages"))))
+    # The more pages a host has, the more slots agree on a few of them by chance.
+    return (found.filter((F.col("n") >= SHARE * F.col("with_slot")) & (F.col("n") > F.log2("pages")))
             .groupBy("host").agg(F.collect_set("key").alias("template")).checkpoint())
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """For ``pages`` (page_id, url, html): page_id, url and ``text``, its content blocks joined by
     empty lines. Null or empty html, and pages without content, have an empty text; pages without a
-    host are judged by themselves.
+    host are judged by themselves. Repeated rows each give a row; other columns are ignored.
+
+    A heading in a marked article goes only if the text below it is the template's too: recipes share
+    the heading "Ingredients", but not what follows.
     """
     host = F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     rows = pages.select("page_id", "url", "html", F.nullif(host, F.lit("")).alias("host"))
     parsed = rows.mapInPandas(_parsed, _BLOCKS)
     known = template(rows).withColumnRenamed("host", "of")
-    content = F.filter("blocks", lambda b: F.col("template").isNull()
-                       | ~F.array_contains("template", b["key"]))
+    texts = known.agg(F.sum(F.size("template"))).first()[0] or 0
+    known = F.broadcast(known) if texts <= _SMALL else known
+    varies = lambda key: F.col("template").isNull() | ~F.array_contains("template", key)
+    content = F.filter("blocks", lambda b: varies(b["key"]) | F.coalesce(varies(b["below"]), F.lit(False)))
     return parsed.join(known, F.col("host") == F.col("of"), "left").select(
         "page_id", "url", F.array_join(F.transform(content, lambda b: b["text"]), "\n\n").alias("text"))
