@@ -9,7 +9,7 @@ from revue import jobs
 from revue.config import new_run_dir
 from revue.functions import iso_instant
 from revue.plans import audits
-from revue.sources.tables import compact_table, ensure_layers, overwrite_table
+from revue.sources.tables import cluster_table, compact_table, ensure_layers, overwrite_table
 from tests.compare import rows_of_spark
 from tests.conftest import data_dir
 
@@ -103,3 +103,18 @@ def test_clustered_files_are_few_for_either_column(spark):
                 if r["n"] >= 1000 and r[column] >= 100:
                     assert got["files_per_lookup"] <= got["files"] / 2
         assert not out
+
+
+def test_clustering_never_broadcasts_what_takes_a_pass_over_all_rows(spark):
+    wh = new_run_dir(spark, "test_cluster_wait") + "/warehouse"
+    key = F.sha1(F.col("id").cast("string"))
+    rows = spark.range(0, 3_000_000, 1, 8).select(F.lit("Electronics").alias("category"), key.alias("product_id"),
+                                                  F.reverse(key).alias("user_id"))
+    overwrite_table(rows, "bronze.reviews_wide", wh, ["category"])
+    before = spark.conf.get("spark.sql.broadcastTimeout")
+    spark.conf.set("spark.sql.broadcastTimeout", "3")
+    try:
+        out = cluster_table(spark, "bronze.reviews_wide", "bronze.reviews_wide_clustered", wh, ["product_id", "user_id"])
+    finally:
+        spark.conf.set("spark.sql.broadcastTimeout", before)
+    assert out.count() == 3_000_000
