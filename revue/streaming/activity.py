@@ -20,7 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from revue.functions import rounded_ratio
 from revue.operators.cleaning import rating_in_range
 from revue.schemas import EVENT_SCHEMA
-from revue.sources.landing import strict_json
+from revue.sources.landing import with_json
 from revue.streaming.ingest import StreamTarget, open_table, run_append
 
 ACTIVITY_TABLE = "bronze.topic_activity"
@@ -64,9 +64,8 @@ def watch_topic(spark: SparkSession, messages: DataFrame, target: StreamTarget,
 
     What has arrived is read and the query ends, or it goes on every ``interval``.
     """
-    event = strict_json(F.col("value").cast("string"), _READ)
-    read = messages.select(F.unix_micros("timestamp").alias("sent"), "topic", "partition", "offset", event.alias("event")).select(
-        "sent", "topic", "partition", "offset", "event.category", "event.rating", "event.event_id")
+    read = with_json(messages, F.col("value").cast("string"), _READ, "event").select(
+        F.unix_micros("timestamp").alias("sent"), "topic", "partition", "offset", "event.category", "event.rating", "event.event_id")
     # Unreadable messages have no id in common; they are dealt out so that no group gets them all.
     spread = F.when(F.col("event_id").isNull(), F.pmod(F.xxhash64("partition", "offset"), F.lit(_UNREADABLE_GROUPS)))
     changes = read.withColumn("spread", spread).groupBy("event_id", "spread").applyInPandasWithState(
