@@ -9,9 +9,10 @@ are the connected groups of such links.
 2. Registers are cut into bands; texts that agree on a whole band share a bucket, and those
    that agree on the next band too share a smaller one.
 3. Each text is compared by the exact multisets with the first and the last text of each of its
-   buckets. So a bucket makes at most two pairs for each text, however many unlike texts it
-   holds. Near-duplicates that are neither first nor last anywhere are joined through the others
-   of their group; a few links in a hundred can be missed in large, loosely connected groups.
+   buckets. This joins most of a large group with two pairs for each text and bucket.
+4. Then all texts that share a band are compared unless they are in one class already. So a link
+   can only be missed if its texts share no band: 1 in 20,000 of those with an overlap of 0.8, and
+   far fewer above.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from revue.llm.text import mix, span_hashes, spans
 
 WORDS, OVERLAP = 5, 0.8
-BANDS, ROWS = 25, 8
+BANDS, ROWS = 33, 6
 REGISTERS = BANDS * ROWS
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _EDGES = 500_000  # edges that one task handles
@@ -143,15 +144,23 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFra
     equal = signed.groupBy("h1", "h2").agg(F.min("id").alias("first"))
     copies = signed.select("id", "h1", "h2").join(equal, ["h1", "h2"]).select("id", "first").distinct().checkpoint()
     firsts = copies.select(F.col("first").alias("id")).distinct()
-    members = signed.join(firsts, "id", "left_semi").select("id", F.explode("buckets").alias("bucket"))
+    members = _shared(signed.join(firsts, "id", "left_semi").select("id", F.posexplode("buckets").alias("place", "bucket"))).checkpoint()
     pairs = _pairs(members).checkpoint()
     label = connected(_near(pairs, rows))
+    rest = _across(members.filter(F.col("place") < BANDS), label).join(pairs, ["a", "b"], "left_anti").checkpoint()
+    label = connected(_near(rest, rows).unionByName(label.select(F.col("id").alias("a"), F.col("label").alias("b"))))
     label = copies.join(label.withColumnRenamed("id", "first"), "first", "left").select(
         "id", F.coalesce("label", "first").alias("label"))
     return (rows.select("id").distinct().join(label, "id", "left")
             .select(F.col("id").alias(key), F.coalesce("label", "id").alias("class_id")))
 
 
+def _shared(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold more than one text."""
+    several = members.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
+    return members.join(several.select("bucket"), "bucket", "left_semi")
+
+
 def _pairs(members: DataFrame) -> DataFrame:
     """Pairs (a, b) to compare, a < b: each (id, bucket) with the first and the last id of its bucket."""
     ends = members.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
@@ -159,6 +168,20 @@ def _pairs(members: DataFrame) -> DataFrame:
     return met.select(F.least("id", "end").alias("a"), F.greatest("id", "end").alias("b")).distinct()
 
 
+def _across(members: DataFrame, label: DataFrame) -> DataFrame:
+    """All pairs (a, b) of a bucket whose texts are in different classes, a < b.
+
+    One text of each such pair is outside the bucket's largest class. Only those are joined with
+    the whole bucket, so a large class makes no pairs within itself.
+    """
+    placed = members.join(label, "id", "left").select("bucket", "id", F.coalesce("label", "id").alias("own"))
+    sizes = placed.groupBy("bucket", "own").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("bucket").agg(F.max_by("own", F.struct("n", "own")).alias("largest"), F.count("*").alias("n")).filter("n > 1")
+    outside = placed.join(largest, "bucket").filter("own != largest").select("bucket", F.col("id").alias("other"), F.col("own").alias("class"))
+    met = outside.join(placed, "bucket").filter("own != class")
+    return met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+
+
 def _near(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     """The pairs (a, b) whose texts overlap enough."""
     met = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
