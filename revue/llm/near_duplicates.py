@@ -8,29 +8,33 @@ are the connected groups of such links.
    probability equal to their overlap. Equal texts are folded into one.
 2. Registers are cut into bands; texts that agree on a whole band share a bucket, and those
    that agree on the next band too share a smaller one.
-3. Each text is compared by the exact multisets with the first and the last text of each of its
-   buckets. This joins most of a large group with two pairs for each text and bucket.
-4. Then all texts that share a band are compared unless they are in one class already. So a link
+3. Each text is compared by the exact multisets with two texts of each of its buckets: the first,
+   and the one that shares most buckets with others. This joins most of a large group.
+4. Texts that still share a band with another class are compared by their rarest shingles. Two texts
+   that overlap enough must share one of these, so this finds every link among them. So a link
    can only be missed if its texts share no band: 1 in 20,000 of those with an overlap of 0.8, and
    far fewer above.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revue.llm.text import mix, span_hashes, spans
 
 WORDS, OVERLAP = 5, 0.8
+SHARED = OVERLAP / (1 + OVERLAP)  # what two near-duplicates share, as a part of both sizes added up
 BANDS, ROWS = 33, 6
 REGISTERS = BANDS * ROWS
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_SIZES = 1.05  # ratio of the largest to the smallest size of a size group
 _EDGES = 500_000  # edges that one task handles
 _TOGETHER = 4_000_000  # bytes of text whose signatures are made at a time
 
@@ -124,6 +128,12 @@ def _listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"id": batch["id"], "items": [occurrences(t) for t in batch["text"]]})
 
 
+def _itemised(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        items = [np.frombuffer(occurrences(t), dtype=np.int32) for t in batch["text"]]
+        yield pd.DataFrame({"id": batch["id"], "own": batch["own"], "n": [len(i) for i in items], "items": items})
+
+
 def _alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         near = [overlap(a, b) >= OVERLAP for a, b in zip(batch["own"], batch["other"], strict=True)]
@@ -147,7 +157,7 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFra
     members = _shared(signed.join(firsts, "id", "left_semi").select("id", F.posexplode("buckets").alias("place", "bucket"))).checkpoint()
     pairs = _pairs(members).checkpoint()
     label = connected(_near(pairs, rows))
-    rest = _across(members.filter(F.col("place") < BANDS), label).join(pairs, ["a", "b"], "left_anti").checkpoint()
+    rest = _across(members.filter(F.col("place") < BANDS), label, rows).join(pairs, ["a", "b"], "left_anti").checkpoint()
     label = connected(_near(rest, rows).unionByName(label.select(F.col("id").alias("a"), F.col("label").alias("b"))))
     label = copies.join(label.withColumnRenamed("id", "first"), "first", "left").select(
         "id", F.coalesce("label", "first").alias("label"))
@@ -162,24 +172,59 @@ def _shared(members: DataFrame) -> DataFrame:
 
 
 def _pairs(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) to compare, a < b: each (id, bucket) with the first and the last id of its bucket."""
-    ends = members.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    met = members.join(ends, "bucket").select("id", F.explode(F.array("first", "last")).alias("end")).filter("id != end")
-    return met.select(F.least("id", "end").alias("a"), F.greatest("id", "end").alias("b")).distinct()
+    """Pairs (a, b) to compare, a < b: each (id, bucket) with the first and the most central id of its bucket.
+
+    The most central text meets most others, counted over all its buckets.
+    """
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"))
+    central = members.join(sizes, "bucket").groupBy("id").agg(F.sum("n").alias("met"))
+    chosen = members.join(central, "id").groupBy("bucket").agg(
+        F.min("id").alias("first"), F.max_by("id", F.struct("met", "id")).alias("centre"))
+    met = members.join(chosen, "bucket").select("id", F.explode(F.array("first", "centre")).alias("other")).filter("id != other")
+    return met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
-def _across(members: DataFrame, label: DataFrame) -> DataFrame:
-    """All pairs (a, b) of a bucket whose texts are in different classes, a < b.
+def _across(members: DataFrame, label: DataFrame, rows: DataFrame) -> DataFrame:
+    """Pairs (a, b) of texts in different classes, a < b, with every link among texts that share a bucket.
 
-    One text of each such pair is outside the bucket's largest class. Only those are joined with
-    the whole bucket, so a large class makes no pairs within itself.
+    Only texts with another class in one of their buckets take part.
     """
     placed = members.join(label, "id", "left").select("bucket", "id", F.coalesce("label", "id").alias("own"))
-    sizes = placed.groupBy("bucket", "own").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("bucket").agg(F.max_by("own", F.struct("n", "own")).alias("largest"), F.count("*").alias("n")).filter("n > 1")
-    outside = placed.join(largest, "bucket").filter("own != largest").select("bucket", F.col("id").alias("other"), F.col("own").alias("class"))
-    met = outside.join(placed, "bucket").filter("own != class")
-    return met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    mixed = placed.groupBy("bucket").agg(F.min("own").alias("least"), F.max("own").alias("most")).filter("least < most")
+    texts = placed.join(mixed, "bucket", "left_semi").select("id", "own").distinct()
+    return _sharing_rare(rows.join(texts, "id").dropDuplicates(["id"]).mapInPandas(_itemised, "id long, own long, n long, items array<int>").checkpoint())
+
+
+def _sharing_rare(texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different classes that may overlap enough, from (id, own, n, items); ``own`` is the class.
+
+    Items are put in order, the rarest first. Two texts share no more than what follows their first common
+    item in either, so that item stands near the start of both. A text enters each such item under its own size,
+    and looks it up under the sizes that a text no larger than itself may have.
+    """
+    single = texts.select("id", F.explode("items").alias("item"))
+    common = single.groupBy("item").agg(F.count("*").alias("texts")).filter("texts > 1")
+    # Items of one text alone come before all others, so that counting from the end can leave them out.
+    from_end = Window.partitionBy("id").orderBy(F.desc("texts"), F.desc("item"))
+    ranked = single.join(common, "item").select("id", "item", F.row_number().over(from_end).alias("left"))
+    # The size that a text sharing all the items left may have.
+    fits = F.col("left") / SHARED - F.col("n") + 1e-6
+    near_start = ranked.join(texts.select("id", "own", "n"), "id").withColumn("fits", fits).filter(F.col("fits") >= F.col("n") * OVERLAP)
+
+    def group(size: Column) -> Column:
+        return F.floor(F.log(size) / math.log(_SIZES))
+
+    looked_up = F.sequence(group(F.col("n") * OVERLAP - 1e-6), group(F.least("fits", F.col("n") + 1e-6)))
+    entries = near_start.filter("fits >= n").withColumn("size", group(F.col("n"))).withColumn("enters", F.lit(True)).unionByName(
+        near_start.withColumn("size", F.explode(looked_up)).withColumn("enters", F.lit(False)))
+    entries = entries.select(F.xxhash64("item", "size").alias("bucket"), "id", "own", "n", "fits", "enters").checkpoint()
+    # One text of each pair is outside the largest class of the bucket, so a large class makes no pairs within itself.
+    sizes = entries.groupBy("bucket", "own").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("bucket").agg(F.max_by("own", F.struct("n", "own")).alias("largest"), F.count("*").alias("classes")).filter("classes > 1")
+    outside = entries.join(largest, "bucket").filter("own != largest")
+    met = outside.alias("x").join(entries.alias("y"), F.expr(
+        "x.bucket = y.bucket AND x.own != y.own AND x.enters != y.enters AND x.n <= y.fits AND y.n <= x.fits"))
+    return met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
 def _near(pairs: DataFrame, rows: DataFrame) -> DataFrame:
